@@ -120,9 +120,9 @@ class Catalog:
     def resolve_keys(self, df: DataFrame, key_col: str, out: str = "product_id") -> DataFrame:
         """Add the catalog product holding a wallet key (null if none), before share remapping."""
         keys = self.products.select(
-            F.col("wallet_key").alias("_key"), F.col("product_id").alias(out)
+            F.col("wallet_key").alias("_catalog_key"), F.col("product_id").alias(out)
         )
-        return df.join(keys, F.col(key_col) == F.col("_key"), "left").drop("_key")
+        return df.join(keys, F.col(key_col) == F.col("_catalog_key"), "left").drop("_catalog_key")
 
     def with_wallet_key(self, df: DataFrame) -> DataFrame:
         """Add ``wallet_key`` of each row's product (null outside the catalog)."""

@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwise.operators.audit import closing_differences, newly_negative_wallets
+from ledgerwise.operators.audit import closing_differences
 from ledgerwise.plans.jobs import Period, WalletJobs
 from ledgerwise.sources.stores import read_snapshot
 
@@ -68,18 +68,11 @@ def revenue_discrepancy_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_report(DAY, snap)
 
 
-def newly_negative(spark: SparkSession, folder: str) -> DataFrame:
-    """Wallets that opened 10 March at or above zero and closed below it."""
-    jobs = WalletJobs(spark, folder)
-    jobs.bootstrap(PERIOD)
-    return newly_negative_wallets(jobs.roll_forward(DAY))
-
-
 def bootstrap_roll_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Wallets whose 24 March closing differs between rolling forward and bootstrapping directly."""
     rolled_jobs = WalletJobs(spark, folder)
     rolled_jobs.bootstrap(PERIOD)
-    rolled = rolled_jobs.backfill(DAY, CHECK_DAY)
+    rolled_jobs.backfill(DAY, CHECK_DAY)
     rolled = read_snapshot(spark, rolled_jobs.snapshot_store, CHECK_DAY)
     direct_jobs = WalletJobs(spark, folder)
     direct = direct_jobs.bootstrap(PERIOD.with_cutoff(dt.datetime.combine(CHECK_DAY, dt.time()) + dt.timedelta(days=1)))

@@ -99,10 +99,13 @@ BALANCE_CORRECTIONS_SQL = (
 )
 
 
-def _bootstrap(cutoff: str, business_date: str) -> str:
-    """CTEs ``wallets`` and ``snapshot`` of a bootstrap to the midnight ``cutoff``."""
+def bootstrap_ctes(cutoff: str, business_date: str, p: str = "") -> str:
+    """CTEs of a bootstrap to the midnight ``cutoff``; names carry the prefix ``p``.
+
+    ``{p}wallets`` are the bootstrap wallets and ``{p}snapshot`` the snapshot.
+    """
     return f"""
-seeds AS (
+{p}seeds AS (
     SELECT m.member_id, c.product_id, TIMESTAMP '2026-02-25 00:00:00' AS polled_at,
            CAST(0 AS DECIMAL(18, 2)) AS balance
     FROM members m, catalog c
@@ -111,22 +114,22 @@ seeds AS (
       AND m.registered_at < TIMESTAMP '{cutoff}'
       AND m.member_id NOT IN (SELECT member_id FROM clean)
 ),
-wallets AS (
+{p}wallets AS (
     SELECT member_id, product_id, polled_at, balance FROM clean WHERE product_id <> 12
     UNION ALL
-    SELECT * FROM seeds
+    SELECT * FROM {p}seeds
 ),
-refunds AS (
+{p}refunds AS (
     SELECT w.member_id, w.product_id, sum(t.stake) AS refund, count(*) AS tickets
     FROM (SELECT lower(player_name) AS name, bet_at + INTERVAL 8 HOUR AS bet_at,
                  paid_at + INTERVAL 8 HOUR AS paid_at, stake
           FROM provider_bets WHERE is_settled AND net = 0) t
     JOIN members m ON m.member_name = t.name
-    JOIN wallets w ON w.member_id = m.member_id AND w.product_id = 11
+    JOIN {p}wallets w ON w.member_id = m.member_id AND w.product_id = 11
     WHERE t.bet_at <= w.polled_at AND w.polled_at < t.paid_at
     GROUP BY w.member_id, w.product_id
 ),
-bet_changes AS (
+{p}bet_changes AS (
     SELECT w.member_id, w.product_id,
            CASE WHEN b.bet_at <= w.polled_at AND w.polled_at <= b.paid_at THEN b.net + b.stake
                 WHEN b.bet_at > w.polled_at THEN b.net
@@ -134,40 +137,38 @@ bet_changes AS (
     FROM bets_once b
     JOIN members m ON m.member_name = b.player_name
     JOIN game_product g ON g.game_type = b.game_type
-    JOIN wallets w ON w.member_id = m.member_id AND w.product_id = g.product_id
+    JOIN {p}wallets w ON w.member_id = m.member_id AND w.product_id = g.product_id
     WHERE b.paid_at >= TIMESTAMP '2026-02-25 00:00:00' AND b.paid_at < TIMESTAMP '{cutoff}'
 ),
-transfer_changes AS (
+{p}transfer_changes AS (
     SELECT w.member_id, w.product_id, -t.amount AS change
     FROM wallet_moves t
-    JOIN wallets w ON w.member_id = t.member_id AND w.product_id = t.product_id
+    JOIN {p}wallets w ON w.member_id = t.member_id AND w.product_id = t.product_id
     WHERE t.posted_at >= w.polled_at AND t.posted_at < TIMESTAMP '{cutoff}'
 ),
-changes AS (
+{p}changes AS (
     SELECT member_id, product_id, sum(change) AS delta
-    FROM (SELECT * FROM bet_changes UNION ALL SELECT * FROM transfer_changes)
+    FROM (SELECT * FROM {p}bet_changes UNION ALL SELECT * FROM {p}transfer_changes)
     GROUP BY member_id, product_id
 ),
-snapshot AS (
+{p}snapshot AS (
     SELECT DATE '{business_date}' AS business_date, w.member_id, w.product_id, c.wallet_key, w.polled_at,
            CAST(w.balance + coalesce(r.refund, 0) AS DECIMAL(18, 2)) AS opening,
            CAST(coalesce(d.delta, 0) AS DECIMAL(18, 2)) AS delta,
            CAST(w.balance + coalesce(r.refund, 0) + coalesce(d.delta, 0) AS DECIMAL(18, 2)) AS closing,
            TIMESTAMP '{business_date} 23:59:59' AS as_of
-    FROM wallets w
-    LEFT JOIN refunds r USING (member_id, product_id)
-    LEFT JOIN changes d USING (member_id, product_id)
+    FROM {p}wallets w
+    LEFT JOIN {p}refunds r USING (member_id, product_id)
+    LEFT JOIN {p}changes d USING (member_id, product_id)
     LEFT JOIN catalog c ON c.product_id = w.product_id
 )
 """
 
 
-BOOTSTRAP_SNAPSHOT_SQL = (
-    "WITH " + _BASE + "," + _bootstrap("2026-03-10 00:00:00", "2026-03-09") + "SELECT * FROM snapshot"
-)
+BOOTSTRAP = bootstrap_ctes("2026-03-10 00:00:00", "2026-03-09")
 
-ROLL_FORWARD_SNAPSHOT_SQL = (
-    "WITH " + _BASE + "," + _bootstrap("2026-03-10 00:00:00", "2026-03-09") + """,
+# The roll-forward of 10 March from the bootstrap snapshot, as CTE ``rolled``.
+ROLLED = """
 carried AS (
     SELECT member_id, product_id, wallet_key, polled_at, coalesce(closing, 0) AS opening FROM snapshot
 ),
@@ -190,12 +191,162 @@ day_changes AS (
         SELECT member_id, product_id, -amount AS change FROM wallet_moves
         WHERE posted_at >= TIMESTAMP '2026-03-10 00:00:00' AND posted_at < TIMESTAMP '2026-03-11 00:00:00')
     GROUP BY member_id, product_id
+),
+rolled AS (
+    SELECT DATE '2026-03-10' AS business_date, w.member_id, w.product_id, w.wallet_key, w.polled_at,
+           CAST(w.opening AS DECIMAL(18, 2)) AS opening,
+           CAST(coalesce(d.delta, 0) AS DECIMAL(18, 2)) AS delta,
+           CAST(w.opening + coalesce(d.delta, 0) AS DECIMAL(18, 2)) AS closing,
+           TIMESTAMP '2026-03-10 23:59:59' AS as_of
+    FROM day_wallets w LEFT JOIN day_changes d USING (member_id, product_id)
+)
+"""
+
+
+def backfill_ctes(last_day: str) -> str:
+    """CTE ``filled``: snapshots of 10 March through ``last_day`` from the bootstrap snapshot."""
+    return f"""
+bf_carried AS (
+    SELECT member_id, product_id, wallet_key, polled_at, DATE '2026-03-10' AS first_day,
+           coalesce(closing, 0) AS opening
+    FROM snapshot
+),
+bf_seeds AS (
+    SELECT m.member_id, c.product_id, c.wallet_key,
+           CAST(CAST(m.registered_at AS DATE) AS TIMESTAMP) AS polled_at,
+           CAST(m.registered_at AS DATE) AS first_day, CAST(0 AS DECIMAL(18, 2)) AS opening
+    FROM members m, catalog c
+    WHERE c.product_id <> 12
+      AND m.registered_at >= TIMESTAMP '2026-03-10 00:00:00'
+      AND CAST(m.registered_at AS DATE) <= DATE '{last_day}'
+      AND m.member_id NOT IN (SELECT member_id FROM bf_carried)
+),
+bf_wallets AS (SELECT * FROM bf_carried UNION ALL SELECT * FROM bf_seeds),
+bf_grid AS (
+    SELECT w.*, CAST(unnest(generate_series(w.first_day, DATE '{last_day}', INTERVAL 1 DAY)) AS DATE)
+               AS business_date
+    FROM bf_wallets w
+),
+bf_changes AS (
+    SELECT member_id, product_id, business_date, sum(change) AS delta FROM (
+        SELECT s.member_id, g.product_id, s.business_date, -s.house_revenue AS change
+        FROM daily_summary s JOIN game_product g USING (game_type)
+        WHERE g.product_id IS NOT NULL
+        UNION ALL
+        SELECT member_id, product_id, CAST(posted_at AS DATE) AS business_date, -amount AS change
+        FROM wallet_moves)
+    GROUP BY member_id, product_id, business_date
+),
+bf_days AS (
+    SELECT g.*, coalesce(c.delta, 0) AS delta,
+           g.opening + sum(coalesce(c.delta, 0)) OVER (
+               PARTITION BY g.member_id, g.product_id ORDER BY g.business_date) AS closing
+    FROM bf_grid g LEFT JOIN bf_changes c USING (member_id, product_id, business_date)
+),
+filled AS (
+    SELECT business_date, member_id, product_id, wallet_key, polled_at,
+           CAST(closing - delta AS DECIMAL(18, 2)) AS opening,
+           CAST(delta AS DECIMAL(18, 2)) AS delta,
+           CAST(closing AS DECIMAL(18, 2)) AS closing,
+           CAST(business_date AS TIMESTAMP) + INTERVAL 86399 SECOND AS as_of
+    FROM bf_days
+)
+"""
+
+
+BOOTSTRAP_SNAPSHOT_SQL = "WITH " + _BASE + "," + BOOTSTRAP + "SELECT * FROM snapshot"
+
+ROLL_FORWARD_SNAPSHOT_SQL = "WITH " + _BASE + "," + BOOTSTRAP + "," + ROLLED + "SELECT * FROM rolled"
+
+BACKFILL_SNAPSHOTS_SQL = (
+    "WITH " + _BASE + "," + BOOTSTRAP + "," + backfill_ctes("2026-03-31") + "SELECT * FROM filled"
+)
+
+BOOTSTRAP_ROLL_CONSISTENCY_SQL = (
+    "WITH " + _BASE + "," + BOOTSTRAP + "," + backfill_ctes("2026-03-24") + ","
+    + bootstrap_ctes("2026-03-25 00:00:00", "2026-03-24", "direct_")
+    + """
+SELECT coalesce(a.member_id, b.member_id) AS member_id, coalesce(a.product_id, b.product_id) AS product_id,
+       a.closing AS closing_rolled, b.closing AS closing_direct,
+       CAST(a.closing - b.closing AS DECIMAL(18, 2)) AS difference
+FROM (SELECT * FROM filled WHERE business_date = DATE '2026-03-24') a
+FULL OUTER JOIN direct_snapshot b USING (member_id, product_id)
+WHERE a.member_id IS NULL OR b.member_id IS NULL OR a.closing <> b.closing
+"""
+)
+
+# Parts of the 10 March discrepancy report, as CTEs.
+REPORT_PARTS = """
+day_ledger AS (
+    SELECT * FROM ledger_once
+    WHERE posted_at >= TIMESTAMP '2026-03-10 00:00:00' AND posted_at < TIMESTAMP '2026-03-11 00:00:00'
+),
+flows AS (
+    SELECT member_id,
+           CAST(sum(CASE WHEN lower(entry_type) IN ('thirdpayment', 'payment-adjustment', 'payment to deposit')
+                          AND amount > 0 THEN amount ELSE 0 END) AS DECIMAL(18, 2)) AS deposit,
+           CAST(sum(CASE WHEN lower(entry_type) IN ('payment-withdrawal', 'payment-adjustment')
+                          AND amount < 0 THEN amount ELSE 0 END) AS DECIMAL(18, 2)) AS withdrawal,
+           CAST(sum(CASE WHEN lower(entry_type) IN ('affiliatewallettrans', 'payment-batchadjuest')
+                    THEN amount ELSE 0 END) AS DECIMAL(18, 2)) AS bonus
+    FROM day_ledger
+    WHERE (lower(entry_type) IN ('thirdpayment', 'payment-adjustment', 'payment to deposit') AND amount > 0)
+       OR (lower(entry_type) IN ('payment-withdrawal', 'payment-adjustment') AND amount < 0)
+       OR lower(entry_type) IN ('affiliatewallettrans', 'payment-batchadjuest')
+    GROUP BY member_id
+),
+win_loss AS (
+    SELECT member_id, CAST(sum(house_revenue) AS DECIMAL(18, 2)) AS house_win
+    FROM daily_summary WHERE business_date = DATE '2026-03-10' GROUP BY member_id
+),
+nearest AS (
+    SELECT member_id,
+           CASE WHEN posted_at < TIMESTAMP '2026-03-10 00:00:00' THEN balance_after ELSE balance_before END AS value,
+           abs(epoch_us(posted_at) - epoch_us(TIMESTAMP '2026-03-10 00:00:00')) AS distance
+    FROM ledger
+),
+central AS (
+    SELECT member_id, min(value) AS central_opening FROM (
+        SELECT *, min(distance) OVER (PARTITION BY member_id) AS best FROM nearest)
+    WHERE distance = best GROUP BY member_id
+)
+"""
+
+POSITIVE_TOTAL = """
+positive AS (
+    SELECT member_id, CAST(sum(opening) AS DECIMAL(18, 2)) AS local_total
+    FROM rolled WHERE opening > 0 GROUP BY member_id
+)
+"""
+
+REVENUE_DISCREPANCY_SQL = (
+    "WITH " + _BASE + "," + BOOTSTRAP + "," + ROLLED + "," + REPORT_PARTS + "," + POSITIVE_TOTAL
+    + """,
+everyone AS (
+    SELECT member_id FROM flows UNION SELECT member_id FROM positive
+    UNION SELECT member_id FROM win_loss UNION SELECT member_id FROM central
+),
+lined AS (
+    SELECT e.member_id,
+           coalesce(f.deposit, 0) AS deposit, coalesce(f.withdrawal, 0) AS withdrawal,
+           coalesce(f.bonus, 0) AS bonus, coalesce(p.local_total, 0) AS local_total,
+           coalesce(w.house_win, 0) AS house_win, coalesce(c.central_opening, 0) AS central_opening
+    FROM everyone e
+    LEFT JOIN flows f USING (member_id) LEFT JOIN positive p USING (member_id)
+    LEFT JOIN win_loss w USING (member_id) LEFT JOIN central c USING (member_id)
+),
+top AS (
+    SELECT *, deposit + withdrawal AS net_deposit, deposit + withdrawal - house_win AS discrepancy
+    FROM lined ORDER BY discrepancy, member_id LIMIT 100
 )
-SELECT DATE '2026-03-10' AS business_date, w.member_id, w.product_id, w.wallet_key, w.polled_at,
-       CAST(w.opening AS DECIMAL(18, 2)) AS opening,
-       CAST(coalesce(d.delta, 0) AS DECIMAL(18, 2)) AS delta,
-       CAST(w.opening + coalesce(d.delta, 0) AS DECIMAL(18, 2)) AS closing,
-       TIMESTAMP '2026-03-10 23:59:59' AS as_of
-FROM day_wallets w LEFT JOIN day_changes d USING (member_id, product_id)
+SELECT t.member_id, m.member_name,
+       CAST(t.deposit AS DECIMAL(18, 2)) AS deposit, CAST(t.withdrawal AS DECIMAL(18, 2)) AS withdrawal,
+       CAST(t.bonus AS DECIMAL(18, 2)) AS bonus, CAST(t.local_total AS DECIMAL(18, 2)) AS local_total,
+       CAST(t.house_win AS DECIMAL(18, 2)) AS house_win,
+       CAST(t.central_opening AS DECIMAL(18, 2)) AS central_opening,
+       CAST(t.net_deposit AS DECIMAL(18, 2)) AS net_deposit,
+       CAST(t.discrepancy AS DECIMAL(18, 2)) AS discrepancy,
+       DATE '2026-03-10' AS business_date
+FROM top t LEFT JOIN members m USING (member_id)
 """
 )
