@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwise.operators.audit import closing_differences
 from ledgerwise.plans.jobs import Period, WalletJobs
-from ledgerwise.sources.stores import read_snapshot
+from ledgerwise.schemas import SNAPSHOT
+from ledgerwise.sources.feather import feather_scan, feather_write
+from ledgerwise.sources.stores import read_history, read_snapshot, read_snapshots
 
 PERIOD = Period(
     poll_first=dt.datetime(2026, 3, 1),
@@ -77,3 +79,33 @@ def bootstrap_roll_consistency(spark: SparkSession, folder: str) -> DataFrame:
     direct_jobs = WalletJobs(spark, folder)
     direct = direct_jobs.bootstrap(PERIOD.with_cutoff(dt.datetime.combine(CHECK_DAY, dt.time()) + dt.timedelta(days=1)))
     return closing_differences(rolled, direct)
+
+
+def snapshot_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot store after the bootstrap, the 10 March roll and a rerun of that roll."""
+    jobs = WalletJobs(spark, folder)
+    jobs.bootstrap(PERIOD)
+    jobs.roll_forward(DAY)
+    jobs.roll_forward(DAY)
+    return read_snapshots(spark, jobs.snapshot_store)
+
+
+def history_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The report history after appending 10 March twice and then 11 March."""
+    jobs = WalletJobs(spark, folder)
+    jobs.bootstrap(PERIOD)
+    day10 = jobs.roll_forward(DAY)
+    jobs.publish_report(DAY, day10)
+    jobs.publish_report(DAY, day10)
+    next_day = DAY + dt.timedelta(days=1)
+    jobs.publish_report(next_day, jobs.roll_forward(next_day))
+    return read_history(spark, jobs.history_path)
+
+
+def feather_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The bootstrap snapshot written as Feather files (one per task) and read back."""
+    jobs = WalletJobs(spark, folder)
+    snap = jobs.bootstrap(PERIOD)
+    path = f"{jobs.out}/feather_snapshot"
+    feather_write(snap, path)
+    return feather_scan(spark, path, SNAPSHOT)

@@ -319,34 +319,94 @@ positive AS (
 )
 """
 
-REVENUE_DISCREPANCY_SQL = (
-    "WITH " + _BASE + "," + BOOTSTRAP + "," + ROLLED + "," + REPORT_PARTS + "," + POSITIVE_TOTAL
-    + """,
-everyone AS (
-    SELECT member_id FROM flows UNION SELECT member_id FROM positive
-    UNION SELECT member_id FROM win_loss UNION SELECT member_id FROM central
+def report_ctes(day: str, next_day: str, snapshot: str, p: str) -> str:
+    """CTE ``{p}report``: the discrepancy report of ``day`` from the snapshot rows ``snapshot``.
+
+    ``snapshot`` is a query returning that day's snapshot rows.
+    """
+    return f"""
+{p}day_ledger AS (
+    SELECT * FROM ledger_once
+    WHERE posted_at >= TIMESTAMP '{day} 00:00:00' AND posted_at < TIMESTAMP '{next_day} 00:00:00'
+),
+{p}flows AS (
+    SELECT member_id,
+           sum(CASE WHEN lower(entry_type) IN ('thirdpayment', 'payment-adjustment', 'payment to deposit')
+                     AND amount > 0 THEN amount ELSE 0 END) AS deposit,
+           sum(CASE WHEN lower(entry_type) IN ('payment-withdrawal', 'payment-adjustment')
+                     AND amount < 0 THEN amount ELSE 0 END) AS withdrawal,
+           sum(CASE WHEN lower(entry_type) IN ('affiliatewallettrans', 'payment-batchadjuest')
+               THEN amount ELSE 0 END) AS bonus
+    FROM {p}day_ledger
+    WHERE (lower(entry_type) IN ('thirdpayment', 'payment-adjustment', 'payment to deposit') AND amount > 0)
+       OR (lower(entry_type) IN ('payment-withdrawal', 'payment-adjustment') AND amount < 0)
+       OR lower(entry_type) IN ('affiliatewallettrans', 'payment-batchadjuest')
+    GROUP BY member_id
+),
+{p}positive AS (
+    SELECT member_id, sum(opening) AS local_total FROM ({snapshot}) WHERE opening > 0 GROUP BY member_id
+),
+{p}win_loss AS (
+    SELECT member_id, sum(house_revenue) AS house_win
+    FROM daily_summary WHERE business_date = DATE '{day}' GROUP BY member_id
 ),
-lined AS (
+{p}central AS (
+    SELECT member_id, min(value) AS central_opening FROM (
+        SELECT member_id, distance, value, min(distance) OVER (PARTITION BY member_id) AS best FROM (
+            SELECT member_id,
+                   CASE WHEN posted_at < TIMESTAMP '{day} 00:00:00' THEN balance_after
+                        ELSE balance_before END AS value,
+                   abs(epoch_us(posted_at) - epoch_us(TIMESTAMP '{day} 00:00:00')) AS distance
+            FROM ledger))
+    WHERE distance = best GROUP BY member_id
+),
+{p}everyone AS (
+    SELECT member_id FROM {p}flows UNION SELECT member_id FROM {p}positive
+    UNION SELECT member_id FROM {p}win_loss UNION SELECT member_id FROM {p}central
+),
+{p}lined AS (
     SELECT e.member_id,
            coalesce(f.deposit, 0) AS deposit, coalesce(f.withdrawal, 0) AS withdrawal,
-           coalesce(f.bonus, 0) AS bonus, coalesce(p.local_total, 0) AS local_total,
+           coalesce(f.bonus, 0) AS bonus, coalesce(q.local_total, 0) AS local_total,
            coalesce(w.house_win, 0) AS house_win, coalesce(c.central_opening, 0) AS central_opening
-    FROM everyone e
-    LEFT JOIN flows f USING (member_id) LEFT JOIN positive p USING (member_id)
-    LEFT JOIN win_loss w USING (member_id) LEFT JOIN central c USING (member_id)
+    FROM {p}everyone e
+    LEFT JOIN {p}flows f USING (member_id) LEFT JOIN {p}positive q USING (member_id)
+    LEFT JOIN {p}win_loss w USING (member_id) LEFT JOIN {p}central c USING (member_id)
 ),
-top AS (
+{p}top AS (
     SELECT *, deposit + withdrawal AS net_deposit, deposit + withdrawal - house_win AS discrepancy
-    FROM lined ORDER BY discrepancy, member_id LIMIT 100
+    FROM {p}lined ORDER BY discrepancy, member_id LIMIT 100
+),
+{p}report AS (
+    SELECT t.member_id, m.member_name,
+           CAST(t.deposit AS DECIMAL(18, 2)) AS deposit, CAST(t.withdrawal AS DECIMAL(18, 2)) AS withdrawal,
+           CAST(t.bonus AS DECIMAL(18, 2)) AS bonus, CAST(t.local_total AS DECIMAL(18, 2)) AS local_total,
+           CAST(t.house_win AS DECIMAL(18, 2)) AS house_win,
+           CAST(t.central_opening AS DECIMAL(18, 2)) AS central_opening,
+           CAST(t.net_deposit AS DECIMAL(18, 2)) AS net_deposit,
+           CAST(t.discrepancy AS DECIMAL(18, 2)) AS discrepancy,
+           DATE '{day}' AS business_date
+    FROM {p}top t LEFT JOIN members m USING (member_id)
 )
-SELECT t.member_id, m.member_name,
-       CAST(t.deposit AS DECIMAL(18, 2)) AS deposit, CAST(t.withdrawal AS DECIMAL(18, 2)) AS withdrawal,
-       CAST(t.bonus AS DECIMAL(18, 2)) AS bonus, CAST(t.local_total AS DECIMAL(18, 2)) AS local_total,
-       CAST(t.house_win AS DECIMAL(18, 2)) AS house_win,
-       CAST(t.central_opening AS DECIMAL(18, 2)) AS central_opening,
-       CAST(t.net_deposit AS DECIMAL(18, 2)) AS net_deposit,
-       CAST(t.discrepancy AS DECIMAL(18, 2)) AS discrepancy,
-       DATE '2026-03-10' AS business_date
-FROM top t LEFT JOIN members m USING (member_id)
 """
+
+
+REVENUE_DISCREPANCY_SQL = (
+    "WITH " + _BASE + "," + BOOTSTRAP + "," + ROLLED + ","
+    + report_ctes("2026-03-10", "2026-03-11", "SELECT * FROM rolled", "d10_")
+    + "SELECT * FROM d10_report"
+)
+
+HISTORY_APPEND_SQL = (
+    "WITH " + _BASE + "," + BOOTSTRAP + "," + backfill_ctes("2026-03-11") + ","
+    + report_ctes("2026-03-10", "2026-03-11",
+                  "SELECT * FROM filled WHERE business_date = DATE '2026-03-10'", "d10_") + ","
+    + report_ctes("2026-03-11", "2026-03-12",
+                  "SELECT * FROM filled WHERE business_date = DATE '2026-03-11'", "d11_")
+    + "SELECT * FROM d10_report UNION SELECT * FROM d11_report"
+)
+
+SNAPSHOT_STORE_SQL = (
+    "WITH " + _BASE + "," + BOOTSTRAP + "," + ROLLED
+    + "SELECT * FROM snapshot UNION ALL SELECT * FROM rolled"
 )
