@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,47 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+@dataclass(frozen=True)
+class SideSizes:
+    """Whether member-sized and wallet-sized join sides may be broadcast.
+
+    Measured once per job run from the tables themselves (see
+    :meth:`measure`).  When a side is not known to be small it is left to a
+    shuffle join, where adaptive execution may still broadcast it from
+    runtime sizes or split skewed partitions.
+    """
+
+    members_fit: bool = False
+    wallets_fit: bool = False
+
+    def members(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.members_fit else df
+
+    def wallets(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.wallets_fit else df
+
+    @classmethod
+    def measure(cls, members: DataFrame, wallets: DataFrame | None, max_rows: int) -> SideSizes:
+        wallets_fit = wallets is not None and row_count_at_most(wallets, max_rows)
+        return cls(row_count_at_most(members, max_rows), wallets_fit)
+
+
+NO_HINTS = SideSizes()
+
+
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` where rows sharing a key are exact copies.
 
-    Apply filters and projections first: the deduplication is an
-    aggregation, and filters on other columns do not pass through it.
+    Because such rows are identical, a plain ``distinct`` over the
+    projected columns gives one row per key; it runs as a hash aggregate
+    that also combines copies map-side (``dropDuplicates`` on the key would
+    fall back to a sort-based aggregate for string columns).  Project and
+    filter first: fewer, narrower rows to hash, and filters on other
+    columns do not pass through an aggregation.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column")
+    return df.distinct()
 
 
 def require_unique(df: DataFrame, keys: Sequence[str], message: str) -> None:

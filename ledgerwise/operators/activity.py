@@ -21,7 +21,7 @@ from ledgerwise.functions.exprs import (
     transfer_into_key,
     transfer_out_key,
 )
-from ledgerwise.functions.frames import broadcast_if_small, drop_copies
+from ledgerwise.functions.frames import NO_HINTS, SideSizes, drop_copies
 from ledgerwise.operators.catalog import Catalog
 
 WALLET_KEYS = ["member_id", "product_id"]
@@ -95,7 +95,7 @@ def transfer_sums(transfers: DataFrame, keys: list[str] = WALLET_KEYS) -> DataFr
 
 
 def transfer_deltas(
-    transfers: DataFrame, wallets: DataFrame, cutoff: dt.datetime, max_broadcast_rows: int
+    transfers: DataFrame, wallets: DataFrame, cutoff: dt.datetime, sizes: SideSizes = NO_HINTS
 ) -> DataFrame:
     """Per wallet, transfers with ``polled_at <= posted_at < cutoff``.
 
@@ -103,7 +103,7 @@ def transfer_deltas(
     member_id, product_id and polled_at.  Only wallets with a counted
     transfer get a row.
     """
-    w = broadcast_if_small(wallets.select(*WALLET_KEYS, "polled_at"), max_broadcast_rows)
+    w = sizes.wallets(wallets.select(*WALLET_KEYS, "polled_at"))
     counted = transfers.filter(F.col("posted_at") < ntz(cutoff)).join(w, WALLET_KEYS).filter(
         F.col("posted_at") >= F.col("polled_at")
     )
@@ -128,15 +128,15 @@ def attribute_bets(
     members: DataFrame,
     catalog: Catalog,
     wallets: DataFrame,
-    max_broadcast_rows: int,
+    sizes: SideSizes = NO_HINTS,
 ) -> DataFrame:
     """Each bet with its member (exact name match), wallet product and wallet poll instant.
 
     ``bets`` should already be windowed and free of copies
     (:func:`settled_bets`).  Unresolved parts are null.
     """
-    names = broadcast_if_small(members_by_name(members), max_broadcast_rows)
-    w = broadcast_if_small(wallets.select(*WALLET_KEYS, "polled_at"), max_broadcast_rows)
+    names = sizes.members(members_by_name(members))
+    w = sizes.wallets(wallets.select(*WALLET_KEYS, "polled_at"))
     d = catalog.resolve_games(bets)
     d = d.join(names, F.col("player_name") == F.col("_name"), "left").drop("_name")
     d = d.join(w, WALLET_KEYS, "left")
@@ -154,10 +154,10 @@ def wallets_by_name(wallets: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def bets_on_wallets(
-    bets: DataFrame, members: DataFrame, catalog: Catalog, wallets: DataFrame, max_broadcast_rows: int
+    bets: DataFrame, members: DataFrame, catalog: Catalog, wallets: DataFrame, sizes: SideSizes = NO_HINTS
 ) -> DataFrame:
     """Windowed, copy-free bets joined to the wallet they land in (inner)."""
-    named = broadcast_if_small(wallets_by_name(wallets, members), max_broadcast_rows)
+    named = sizes.wallets(wallets_by_name(wallets, members))
     d = catalog.resolve_games(bets).filter(F.col("product_id").isNotNull())
     return d.join(
         named,
@@ -206,7 +206,7 @@ def void_bet_refunds(
     wallets: DataFrame,
     refund_product: int,
     offset_hours: int,
-    max_broadcast_rows: int,
+    sizes: SideSizes = NO_HINTS,
 ) -> DataFrame:
     """Stakes of settled zero-net provider tickets in flight at the wallet's poll.
 
@@ -223,11 +223,11 @@ def void_bet_refunds(
         shift_hours("paid_at", offset_hours).alias("paid_at"),
         "stake",
     )
-    names = broadcast_if_small(members_by_name(members), max_broadcast_rows)
+    names = sizes.members(members_by_name(members))
     refund_wallets = wallets.filter(F.col("product_id") == refund_product).select(
         *WALLET_KEYS, "polled_at"
     )
-    w = broadcast_if_small(refund_wallets, max_broadcast_rows)
+    w = sizes.wallets(refund_wallets)
     return (
         tickets.join(names, "_name")
         .join(w, "member_id")

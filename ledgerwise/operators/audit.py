@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.exprs import money, money_sum, ntz, shift_hours
-from ledgerwise.functions.frames import broadcast_if_small, drop_copies, require_empty
+from ledgerwise.functions.frames import NO_HINTS, SideSizes, drop_copies, require_empty
 from ledgerwise.functions.windows import previous_values, running_sums, time_chunk
 from ledgerwise.operators.activity import WALLET_KEYS, members_by_name, settled_bets
 from ledgerwise.operators.catalog import Catalog
@@ -94,7 +94,7 @@ def wallet_statement(
     wallet_bets: DataFrame,
     transfers: DataFrame,
     until: dt.datetime,
-    max_broadcast_rows: int,
+    sizes: SideSizes = NO_HINTS,
     chunk_unit: str = "hour",
 ) -> DataFrame:
     """A time-ordered statement per wallet from its poll up to ``until``.
@@ -118,7 +118,7 @@ def wallet_statement(
             F.col("net") + F.when(F.col("bet_at") <= F.col("polled_at"), F.col("stake")).otherwise(0)
         ).alias("change"),
     )
-    w = broadcast_if_small(wallets.select(*WALLET_KEYS, "polled_at"), max_broadcast_rows)
+    w = sizes.wallets(wallets.select(*WALLET_KEYS, "polled_at"))
     moves = (
         transfers.filter(F.col("posted_at") < end)
         .join(w, WALLET_KEYS)
@@ -140,7 +140,7 @@ def wallet_statement(
     events = running_sums(
         events, WALLET_KEYS, order, chunk, {"running_total": "change"}, cast_to=MONEY
     )
-    opening = broadcast_if_small(wallets.select(*WALLET_KEYS, "balance"), max_broadcast_rows)
+    opening = sizes.wallets(wallets.select(*WALLET_KEYS, "balance"))
     return events.join(opening, WALLET_KEYS).select(
         *WALLET_KEYS, "event_at", "source", "source_id", "change", "running_source",
         "running_total", money(F.col("balance") + F.col("running_total")).alias("balance"),
@@ -148,10 +148,11 @@ def wallet_statement(
 
 
 def duplicate_payouts(
-    bets: DataFrame, members: DataFrame, start: dt.datetime, end: dt.datetime, max_broadcast_rows: int
+    bets: DataFrame, members: DataFrame, start: dt.datetime, end: dt.datetime,
+    sizes: SideSizes = NO_HINTS,
 ) -> DataFrame:
     """Payout instants at which one member got more than one bet on one game type."""
-    names = broadcast_if_small(members_by_name(members), max_broadcast_rows)
+    names = sizes.members(members_by_name(members))
     paid = settled_bets(bets.select("bet_id", "player_name", "game_type", "paid_at", "net"), start, end)
     return (
         paid.join(names, F.col("player_name") == F.col("_name"))
@@ -161,9 +162,9 @@ def duplicate_payouts(
     )
 
 
-def busiest_member(bets: DataFrame, members: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def busiest_member(bets: DataFrame, members: DataFrame, sizes: SideSizes = NO_HINTS) -> DataFrame:
     """One row: the member holding the most distinct bets (ties: lowest member_id)."""
-    names = broadcast_if_small(members_by_name(members), max_broadcast_rows)
+    names = sizes.members(members_by_name(members))
     per_member = (
         drop_copies(bets.select("bet_id", "player_name"), "bet_id")
         .join(names, F.col("player_name") == F.col("_name"))
@@ -213,7 +214,7 @@ def orphan_activity(
     catalog: Catalog,
     transfers: DataFrame,
     wallets: DataFrame,
-    max_broadcast_rows: int,
+    sizes: SideSizes = NO_HINTS,
 ) -> DataFrame:
     """Resolved bets and transfers whose (member, product) has no wallet.
 
@@ -221,7 +222,7 @@ def orphan_activity(
     remapped.  Per wallet key and source: row_count and total_change
     (bets: net; transfers: -amount).
     """
-    names = broadcast_if_small(members_by_name(members), max_broadcast_rows)
+    names = sizes.members(members_by_name(members))
     bet_rows = (
         catalog.resolve_games(bets)
         .filter(F.col("product_id").isNotNull())
@@ -243,7 +244,7 @@ def unresolved_activity(
     ledger: DataFrame,
     members: DataFrame,
     catalog: Catalog,
-    max_broadcast_rows: int,
+    sizes: SideSizes = NO_HINTS,
     strict: bool = False,
 ) -> DataFrame:
     """Bets and transfer-like ledger entries whose member or product does not resolve.
@@ -256,7 +257,7 @@ def unresolved_activity(
     """
     from ledgerwise.functions.exprs import transfer_into_key, transfer_out_key
 
-    names = broadcast_if_small(members_by_name(members), max_broadcast_rows)
+    names = sizes.members(members_by_name(members))
     bet_rows = (
         catalog.resolve_games(bets)
         .join(names, F.col("player_name") == F.col("_name"), "left")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.exprs import day_start, end_of_day, money, money_sum
-from ledgerwise.functions.frames import broadcast_if_small
 from ledgerwise.operators.activity import WALLET_KEYS
 from ledgerwise.schemas import MONEY, SNAPSHOT_COLUMNS
 
@@ -55,14 +54,14 @@ def combine_deltas(
 
 
 def apply_deltas(
-    wallets: DataFrame, deltas: DataFrame, day: dt.date, max_broadcast_rows: int
+    wallets: DataFrame, deltas: DataFrame, day: dt.date
 ) -> DataFrame:
     """Snapshot rows: ``closing = opening + total`` (0 when none), stamped ``day 23:59:59``.
 
     ``wallets`` carry member_id, product_id, wallet_key, polled_at and
     opening.  Deltas of wallets that do not exist are dropped.
     """
-    d = broadcast_if_small(deltas.select(*WALLET_KEYS, "total"), max_broadcast_rows)
+    d = deltas.select(*WALLET_KEYS, "total")
     day_lit = F.lit(day)
     return (
         wallets.join(d, WALLET_KEYS, "left")

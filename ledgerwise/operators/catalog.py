@@ -9,16 +9,19 @@ broadcast, so resolving a bet or a ledger entry never shuffles fact data.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.config import DEFAULT_RULES, WalletRules
-from ledgerwise.functions.frames import DataCheckError, bounded_broadcast, require_unique
+from ledgerwise.functions.frames import DataCheckError, require_unique
 
 
-def product_catalog(products: DataFrame, rules: WalletRules = DEFAULT_RULES) -> DataFrame:
+def product_catalog(
+    products: DataFrame, rules: WalletRules = DEFAULT_RULES, check: bool = True
+) -> DataFrame:
     """Products that own or share a wallet, with their wallet key.
 
     Drops excluded ids; the key is the name unchanged for keep-case names,
@@ -35,7 +38,8 @@ def product_catalog(products: DataFrame, rules: WalletRules = DEFAULT_RULES) ->
     catalog = products.filter(~F.col("product_id").isin(*rules.excluded_products)).select(
         "product_id", "name", key.alias("wallet_key")
     )
-    require_unique(catalog, ["wallet_key"], "two catalog products share one wallet key")
+    if check:
+        require_unique(catalog, ["wallet_key"], "two catalog products share one wallet key")
     return catalog
 
 
@@ -49,7 +53,7 @@ def wallet_owner(product_id: str | Column = "product_id", rules: WalletRules = D
 
 
 def game_product_map(
-    game_map: DataFrame, catalog: DataFrame, rules: WalletRules = DEFAULT_RULES
+    game_map: DataFrame, catalog: DataFrame, rules: WalletRules = DEFAULT_RULES, check: bool = True
 ) -> DataFrame:
     """One row per game type with its wallet key and the catalog product holding that key.
 
@@ -59,7 +63,8 @@ def game_product_map(
     product holds (such as keys of excluded products).
     """
     explicit = game_map.select("game_type", "wallet_key").dropDuplicates()
-    require_unique(explicit, ["game_type"], "a game type is listed under two wallet keys")
+    if check:
+        require_unique(explicit, ["game_type"], "a game type is listed under two wallet keys")
     registered = (
         catalog.join(explicit.select("wallet_key").distinct(), "wallet_key", "left_anti")
         .select(F.col("name").alias("game_type"), "wallet_key")
@@ -85,18 +90,27 @@ class Catalog:
         cls, products: DataFrame, game_map: DataFrame, rules: WalletRules = DEFAULT_RULES
     ) -> Catalog:
         bound = rules.max_dimension_rows
-        products = bounded_broadcast(products, bound, "products")
-        game_map = bounded_broadcast(game_map, bound, "game_map")
-        catalog = product_catalog(products, rules)
-        games = game_product_map(game_map, catalog, rules)
-        owning = sorted(
-            r.product_id
-            for r in catalog.select("product_id")
-            .filter(~F.col("product_id").isin(*rules.shared_sources))
-            .collect()
-        )
+        catalog = product_catalog(products, rules, check=False)
+        # Both lookups are small by nature; they are read once, at most
+        # ``bound`` rows each, and every rule the jobs depend on is checked on them.
+        rows = catalog.limit(bound + 1).collect()
+        if len(rows) > bound:
+            raise DataCheckError(f"the product catalog has more than {bound} rows")
+        keys = Counter(r.wallet_key for r in rows)
+        shared = [k for k, n in keys.items() if n > 1]
+        if shared:
+            raise DataCheckError(f"two catalog products share one wallet key: {shared[0]!r}")
+        listed = game_map.select("game_type", "wallet_key").distinct().limit(bound + 1).collect()
+        if len(listed) > bound:
+            raise DataCheckError(f"the game map has more than {bound} rows")
+        types = Counter(r.game_type for r in listed)
+        twice = [g for g, n in types.items() if n > 1]
+        if twice:
+            raise DataCheckError(f"a game type is listed under two wallet keys: {twice[0]!r}")
+        owning = sorted(r.product_id for r in rows if r.product_id not in rules.shared_sources)
         if not owning:
             raise DataCheckError("the catalog has no wallet-owning product")
+        games = game_product_map(F.broadcast(game_map), catalog, rules, check=False)
         return cls(F.broadcast(catalog), F.broadcast(games), tuple(owning), rules)
 
     def owner(self, product_id: str | Column = "product_id") -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerwise.config import DEFAULT_RULES, WalletRules
 from ledgerwise.functions.exprs import money, ntz
-from ledgerwise.functions.frames import broadcast_if_small
 
 POLL_COLUMNS = ["poll_id", "member_id", "product_id", "polled_at", "updated_at", "balance"]
 
@@ -84,7 +83,7 @@ def balance_corrections(
 
     Adds ``corrections_applied`` (0 when none); unmatched corrections do nothing.
     """
-    effects = broadcast_if_small(correction_effects(corrections), rules.max_broadcast_rows)
+    effects = correction_effects(corrections)
     d = wallets.join(effects, ["member_id", "product_id"], "left")
     zero = F.lit(0)
     corrected = F.when(
@@ -106,6 +105,28 @@ def keep_one_poll_per_wallet(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, quarantined
 
 
+def marked_polls(
+    polls: DataFrame,
+    corrections: DataFrame,
+    first: dt.datetime,
+    last: dt.datetime,
+    rules: WalletRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The poll extract in one frame, with ``status`` 'clean' or 'quarantine' per poll."""
+    deduped = dedup_by_key(filter_polled_between(polls, first, last))
+    corrected = balance_corrections(deduped, corrections, rules).select(*POLL_COLUMNS)
+    order = F.struct(F.col("polled_at").alias("k0"), F.col("poll_id").alias("k1"))
+    chosen = corrected.groupBy("member_id", "product_id").agg(F.min(order).k1.alias("_kept_id"))
+    return (
+        corrected.join(chosen, ["member_id", "product_id"])
+        .withColumn(
+            "status",
+            F.when(F.col("poll_id") == F.col("_kept_id"), F.lit("clean")).otherwise(F.lit("quarantine")),
+        )
+        .select(*POLL_COLUMNS, "status")
+    )
+
+
 def clean_polls(
     polls: DataFrame,
     corrections: DataFrame,

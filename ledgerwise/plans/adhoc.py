@@ -265,9 +265,7 @@ def join_interval(spark: SparkSession, folder: str) -> DataFrame:
     jobs = WalletJobs(spark, folder)
     clean = jobs.poll_extract(PERIOD.poll_first, PERIOD.poll_last)
     bets = activity.settled_bets(jobs.tables.bets, None, None)
-    on_wallets = activity.bets_on_wallets(
-        bets, jobs.tables.members, jobs.catalog, clean, jobs.rules.max_broadcast_rows
-    )
+    on_wallets = activity.bets_on_wallets(bets, jobs.tables.members, jobs.catalog, clean, jobs.sizes(clean))
     return on_wallets.filter(
         (F.col("bet_at") <= F.col("polled_at")) & (F.col("polled_at") <= F.col("paid_at"))
     ).select("bet_id", "member_id", "product_id", "polled_at", "bet_at", "paid_at", "stake", "net")

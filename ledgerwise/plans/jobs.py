@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwise.config import DEFAULT_RULES, WalletRules
+from ledgerwise.functions.frames import SideSizes, row_count_at_most
 from ledgerwise.operators.audit import newly_negative_wallets
 from ledgerwise.operators.catalog import Catalog
-from ledgerwise.operators.polls import clean_polls
+from ledgerwise.operators.polls import marked_polls
 from ledgerwise.operators.report import revenue_discrepancy_top
 from ledgerwise.plans.wallets import (
     backfill_snapshots,
@@ -75,6 +77,7 @@ class WalletJobs:
         self.out = out_dir or fresh_dir(spark, "run")
         self._catalog: Catalog | None = None
         self._extracts: dict[tuple, DataFrame] = {}
+        self._members_fit: bool | None = None
 
     @property
     def catalog(self) -> Catalog:
@@ -82,6 +85,14 @@ class WalletJobs:
             self._catalog = Catalog.build(self.tables.products, self.tables.game_map, self.rules)
         return self._catalog
 
+    def sizes(self, wallets: DataFrame | None = None) -> SideSizes:
+        """Broadcast decisions for this run: members measured once, ``wallets`` each time given."""
+        bound = self.rules.max_broadcast_rows
+        if self._members_fit is None:
+            self._members_fit = row_count_at_most(self.tables.members, bound)
+        wallets_fit = wallets is not None and row_count_at_most(wallets, bound)
+        return SideSizes(self._members_fit, wallets_fit)
+
     @property
     def snapshot_store(self) -> str:
         return f"{self.out}/snapshots"
@@ -97,30 +108,43 @@ class WalletJobs:
     def poll_extract(self, first: dt.datetime, last: dt.datetime) -> DataFrame:
         """Write the clean poll table and the quarantine of repeated wallets; return the clean table.
 
-        Both are overwritten, so a rerun gives the same tables.
+        Both are partitions (``status`` clean or quarantine) of one table
+        written in a single pass and overwritten on rerun, so a rerun gives
+        the same tables.
         """
         key = (first, last)
         if key not in self._extracts:
-            base = f"{self.out}/polls/{first:%Y%m%d%H%M%S}-{last:%Y%m%d%H%M%S}"
-            clean, quarantine = clean_polls(
+            marked = marked_polls(
                 self.tables.wallet_polls, self.tables.corrections, first, last, self.rules
             )
-            clean.write.mode("overwrite").parquet(f"{base}/clean")
-            quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-            self._extracts[key] = self.spark.read.schema(WALLET_POLLS).parquet(f"{base}/clean")
+            marked.write.mode("overwrite").partitionBy("status").parquet(self._polls_path(first, last))
+            self._extracts[key] = self._read_polls(first, last, "clean")
         return self._extracts[key]
 
     def quarantine(self, first: dt.datetime, last: dt.datetime) -> DataFrame:
+        """Polls of repeated wallets set aside by :meth:`poll_extract`."""
         self.poll_extract(first, last)
-        base = f"{self.out}/polls/{first:%Y%m%d%H%M%S}-{last:%Y%m%d%H%M%S}"
-        return self.spark.read.schema(WALLET_POLLS).parquet(f"{base}/quarantine")
+        return self._read_polls(first, last, "quarantine")
+
+    def _polls_path(self, first: dt.datetime, last: dt.datetime) -> str:
+        return f"{self.out}/polls/{first:%Y%m%d%H%M%S}-{last:%Y%m%d%H%M%S}"
+
+    def _read_polls(self, first: dt.datetime, last: dt.datetime, status: str) -> DataFrame:
+        schema = T.StructType([*WALLET_POLLS.fields, T.StructField("status", T.StringType())])
+        return (
+            self.spark.read.schema(schema)
+            .parquet(self._polls_path(first, last))
+            .filter(F.col("status") == status)
+            .select(*WALLET_POLLS.fieldNames())
+        )
 
     def bootstrap(self, period: Period, store: str | None = None) -> DataFrame:
         """Write the first snapshot (its day is replaced on rerun) and return it."""
         store = store or self.snapshot_store
         clean = self.poll_extract(period.poll_first, period.poll_last)
         snap = bootstrap_snapshot(
-            self.tables, self.catalog, clean, period.start, period.cutoff, self.rules
+            self.tables, self.catalog, clean, period.start, period.cutoff, self.rules,
+            sizes=None,
         )
         write_snapshot(snap, store)
         return read_snapshot(self.spark, store, period.first_business_date)

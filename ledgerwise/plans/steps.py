@@ -96,7 +96,8 @@ def classify_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def _transfer_deltas(jobs: WalletJobs) -> DataFrame:
     moves = activity.wallet_transfers(jobs.tables.ledger, jobs.catalog, until=PERIOD.cutoff)
-    return activity.transfer_deltas(moves, _extract(jobs), PERIOD.cutoff, jobs.rules.max_broadcast_rows)
+    clean = _extract(jobs)
+    return activity.transfer_deltas(moves, clean, PERIOD.cutoff, jobs.sizes(clean))
 
 
 def transfer_deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,16 +112,16 @@ def _window_bets(jobs: WalletJobs) -> DataFrame:
 def attribute_bets(spark: SparkSession, folder: str) -> DataFrame:
     """Bets of the bootstrap window with member, product and wallet poll instant."""
     jobs = WalletJobs(spark, folder)
+    clean = _extract(jobs)
     return activity.attribute_bets(
-        _window_bets(jobs), jobs.tables.members, jobs.catalog, _extract(jobs),
-        jobs.rules.max_broadcast_rows,
+        _window_bets(jobs), jobs.tables.members, jobs.catalog, clean, jobs.sizes(clean)
     )
 
 
 def _bet_deltas(jobs: WalletJobs) -> DataFrame:
+    clean = _extract(jobs)
     attributed = activity.bets_on_wallets(
-        _window_bets(jobs), jobs.tables.members, jobs.catalog, _extract(jobs),
-        jobs.rules.max_broadcast_rows,
+        _window_bets(jobs), jobs.tables.members, jobs.catalog, clean, jobs.sizes(clean)
     )
     return activity.bet_deltas(attributed)
 
@@ -154,18 +155,17 @@ def apply_deltas(spark: SparkSession, folder: str) -> DataFrame:
         .select("member_id", "product_id", F.lit(None).cast("string").alias("wallet_key"),
                 "polled_at", F.col("balance").alias("opening"))
     )
-    snap = balances.apply_deltas(
-        wallets, _combined(jobs), day_before(PERIOD.cutoff), jobs.rules.max_broadcast_rows
-    )
+    snap = balances.apply_deltas(wallets, _combined(jobs), day_before(PERIOD.cutoff))
     return snap.select("member_id", "product_id", "opening", "delta", "closing", "as_of")
 
 
 def void_bet_refunds(spark: SparkSession, folder: str) -> DataFrame:
     """Refunds of zero-net provider tickets in flight at the refund product's poll."""
     jobs = WalletJobs(spark, folder)
+    clean = _extract(jobs)
     return activity.void_bet_refunds(
-        jobs.tables.provider_bets, jobs.tables.members, _extract(jobs),
-        jobs.rules.refund_product, jobs.rules.provider_offset_hours, jobs.rules.max_broadcast_rows,
+        jobs.tables.provider_bets, jobs.tables.members, clean,
+        jobs.rules.refund_product, jobs.rules.provider_offset_hours, jobs.sizes(clean),
     )
 
 
@@ -175,7 +175,7 @@ def join_update_from(spark: SparkSession, folder: str) -> DataFrame:
     clean = _extract(jobs)
     refunds = activity.void_bet_refunds(
         jobs.tables.provider_bets, jobs.tables.members, clean,
-        jobs.rules.refund_product, jobs.rules.provider_offset_hours, jobs.rules.max_broadcast_rows,
+        jobs.rules.refund_product, jobs.rules.provider_offset_hours, jobs.sizes(clean),
     )
     return clean.join(refunds, ["member_id", "product_id"], "left").select(
         "member_id", "product_id",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.config import DEFAULT_RULES, WalletRules
 from ledgerwise.functions.exprs import money
+from ledgerwise.functions.frames import NO_HINTS, SideSizes
 from ledgerwise.operators.activity import (
     WALLET_KEYS,
     bet_deltas,
@@ -69,16 +70,15 @@ def bootstrap_deltas(
     wallets: DataFrame,
     start: dt.datetime,
     cutoff: dt.datetime,
-    rules: WalletRules = DEFAULT_RULES,
+    sizes: SideSizes = NO_HINTS,
 ) -> DataFrame:
     """Combined game and transfer deltas of each wallet between its poll and the cutoff."""
-    bound = rules.max_broadcast_rows
     bets = settled_bets(
         tables.bets.select("bet_id", "player_name", "game_type", "bet_at", "paid_at", "stake", "net"),
         start, cutoff,
     )
-    game = bet_deltas(bets_on_wallets(bets, tables.members, catalog, wallets, bound))
-    moves = transfer_deltas(wallet_transfers(tables.ledger, catalog, until=cutoff), wallets, cutoff, bound)
+    game = bet_deltas(bets_on_wallets(bets, tables.members, catalog, wallets, sizes))
+    moves = transfer_deltas(wallet_transfers(tables.ledger, catalog, until=cutoff), wallets, cutoff, sizes)
     return combine_deltas(game, moves)
 
 
@@ -90,27 +90,31 @@ def bootstrap_snapshot(
     cutoff: dt.datetime,
     rules: WalletRules = DEFAULT_RULES,
     materialize: bool = True,
+    sizes: SideSizes | None = None,
 ) -> DataFrame:
     """The first snapshot, dated the day before ``cutoff``.
 
     ``clean`` is the poll extract.  The wallet set feeds four joins, so it
-    is checkpointed once (``materialize``) rather than recomputed.
+    is checkpointed once (``materialize``) rather than recomputed.  Unless
+    ``sizes`` is given, the wallet and member sides are measured once to
+    decide which joins may broadcast them.
     """
-    bound = rules.max_broadcast_rows
     wallets = bootstrap_wallets(clean, tables.members, catalog, start, cutoff)
     if materialize:
         wallets = wallets.checkpoint(eager=True)
+    if sizes is None:
+        sizes = SideSizes.measure(tables.members, wallets, rules.max_broadcast_rows)
     refunds = void_bet_refunds(
         tables.provider_bets, tables.members, wallets,
-        rules.refund_product, rules.provider_offset_hours, bound,
+        rules.refund_product, rules.provider_offset_hours, sizes,
     )
     opened = (
         wallets.join(refunds.select(*WALLET_KEYS, "refund"), WALLET_KEYS, "left")
         .withColumn("opening", money(F.col("balance") + F.coalesce(F.col("refund"), zero())))
         .select(*WALLET_KEYS, "polled_at", "opening")
     )
-    deltas = bootstrap_deltas(tables, catalog, wallets, start, cutoff, rules)
-    return apply_deltas(catalog.with_wallet_key(opened), deltas, day_before(cutoff), bound)
+    deltas = bootstrap_deltas(tables, catalog, wallets, start, cutoff, sizes)
+    return apply_deltas(catalog.with_wallet_key(opened), deltas, day_before(cutoff))
 
 
 def roll_forward_snapshot(
@@ -129,7 +133,7 @@ def roll_forward_snapshot(
     wallets = carried.unionByName(seeds.select(*carried.columns))
     game = summary_deltas(tables.daily_summary, catalog, day)
     moves = transfer_sums(wallet_transfers(tables.ledger, catalog, since=start, until=end))
-    return apply_deltas(wallets, combine_deltas(game, moves), day, rules.max_broadcast_rows)
+    return apply_deltas(wallets, combine_deltas(game, moves), day)
 
 
 def range_deltas(
