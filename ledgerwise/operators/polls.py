@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.config import DEFAULT_RULES, WalletRules
 from ledgerwise.functions.exprs import money, ntz
 
 POLL_COLUMNS = ["poll_id", "member_id", "product_id", "polled_at", "updated_at", "balance"]
@@ -76,9 +75,7 @@ def correction_effects(corrections: DataFrame) -> DataFrame:
     return per_wallet.join(adds, ["member_id", "product_id"], "left")
 
 
-def balance_corrections(
-    wallets: DataFrame, corrections: DataFrame, rules: WalletRules = DEFAULT_RULES
-) -> DataFrame:
+def balance_corrections(wallets: DataFrame, corrections: DataFrame) -> DataFrame:
     """Apply corrections to every row of each corrected wallet.
 
     Adds ``corrections_applied`` (0 when none); unmatched corrections do nothing.
@@ -95,26 +92,15 @@ def balance_corrections(
     ).drop("last_set_id", "set_amount", "applied", "add_total", "add_after_set")
 
 
-def keep_one_poll_per_wallet(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split polls into (kept, quarantined): per wallet the earliest ``polled_at``, then lowest poll id."""
-    order = F.struct(F.col("polled_at").alias("k0"), F.col("poll_id").alias("k1"))
-    chosen = polls.groupBy("member_id", "product_id").agg(F.min(order).k1.alias("_kept_id"))
-    marked = polls.join(chosen, ["member_id", "product_id"])
-    kept = marked.filter(F.col("poll_id") == F.col("_kept_id")).drop("_kept_id")
-    quarantined = marked.filter(F.col("poll_id") != F.col("_kept_id")).drop("_kept_id")
-    return kept, quarantined
-
-
 def marked_polls(
     polls: DataFrame,
     corrections: DataFrame,
     first: dt.datetime,
     last: dt.datetime,
-    rules: WalletRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The poll extract in one frame, with ``status`` 'clean' or 'quarantine' per poll."""
     deduped = dedup_by_key(filter_polled_between(polls, first, last))
-    corrected = balance_corrections(deduped, corrections, rules).select(*POLL_COLUMNS)
+    corrected = balance_corrections(deduped, corrections).select(*POLL_COLUMNS)
     order = F.struct(F.col("polled_at").alias("k0"), F.col("poll_id").alias("k1"))
     chosen = corrected.groupBy("member_id", "product_id").agg(F.min(order).k1.alias("_kept_id"))
     return (
@@ -128,19 +114,14 @@ def marked_polls(
 
 
 def clean_polls(
-    polls: DataFrame,
-    corrections: DataFrame,
-    first: dt.datetime,
-    last: dt.datetime,
-    rules: WalletRules = DEFAULT_RULES,
+    polls: DataFrame, corrections: DataFrame, first: dt.datetime, last: dt.datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """The poll extract: in range, one row per poll id, corrected, one poll per wallet.
-
-    Returns (clean wallets, quarantined polls of repeated wallets).
-    """
-    deduped = dedup_by_key(filter_polled_between(polls, first, last))
-    corrected = balance_corrections(deduped, corrections, rules).drop("corrections_applied")
-    return keep_one_poll_per_wallet(corrected.select(*POLL_COLUMNS))
+    """The poll extract split into (clean wallets, quarantined polls of repeated wallets)."""
+    marked = marked_polls(polls, corrections, first, last)
+    return (
+        marked.filter(F.col("status") == "clean").drop("status"),
+        marked.filter(F.col("status") == "quarantine").drop("status"),
+    )
 
 
 def repeated_wallet_polls(polls: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:

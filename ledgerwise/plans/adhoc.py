@@ -25,7 +25,7 @@ from ledgerwise.functions.exprs import (
 from ledgerwise.functions.frames import drop_copies
 from ledgerwise.functions.ordering import with_position
 from ledgerwise.operators import activity, audit, polls, report
-from ledgerwise.plans.daily import DAY, PERIOD
+from ledgerwise.plans.daily import PERIOD
 from ledgerwise.plans.jobs import WalletJobs
 from ledgerwise.sources.tables import load_tables
 

@@ -114,9 +114,7 @@ class WalletJobs:
         """
         key = (first, last)
         if key not in self._extracts:
-            marked = marked_polls(
-                self.tables.wallet_polls, self.tables.corrections, first, last, self.rules
-            )
+            marked = marked_polls(self.tables.wallet_polls, self.tables.corrections, first, last)
             marked.write.mode("overwrite").partitionBy("status").parquet(self._polls_path(first, last))
             self._extracts[key] = self._read_polls(first, last, "clean")
         return self._extracts[key]

@@ -45,9 +45,7 @@ def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
 def balance_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Hand corrections applied to every deduplicated poll, all dates."""
     jobs = WalletJobs(spark, folder)
-    fixed = polls.balance_corrections(
-        polls.dedup_by_key(jobs.tables.wallet_polls), jobs.tables.corrections, jobs.rules
-    )
+    fixed = polls.balance_corrections(polls.dedup_by_key(jobs.tables.wallet_polls), jobs.tables.corrections)
     return fixed.select("poll_id", "member_id", "product_id", "balance", "corrections_applied")
 
 

@@ -3,10 +3,9 @@
 import datetime as dt
 import decimal
 
-import pytest
 from pyspark.sql import functions as F
 
-from ledgerwise.schemas import BETS, CORRECTIONS, MONEY
+from ledgerwise.schemas import BETS, CORRECTIONS
 from ledgerwise.sources.feather import feather_scan, feather_write
 from ledgerwise.sources.files import csv_export, csv_scan
 from ledgerwise.sources.jdbc import time_slices
