@@ -171,3 +171,22 @@ def revenue_discrepancy_top(
         "member_id", "member_name", "deposit", "withdrawal", "bonus", "local_total", "house_win",
         "central_opening", "net_deposit", "discrepancy", F.lit(day).alias("business_date"),
     )
+
+
+def member_exposure(snapshot: DataFrame, ledger: DataFrame, day: dt.date) -> DataFrame:
+    """Per member at the end of ``day``: local closings, central balance and their total.
+
+    ``local_closing`` sums the closings of the day's snapshot; the central
+    balance is taken from the ledger entry nearest the next midnight, as for
+    the report's opening balance.  Members present in either part get a row;
+    a missing part is 0.
+    """
+    local = snapshot.groupBy("member_id").agg(money_sum("closing").alias("local_closing"))
+    central = opening_central_balance(ledger, day + dt.timedelta(days=1)).withColumnRenamed(
+        "central_opening", "central_closing"
+    )
+    lined = line_up([local, central], ["local_closing", "central_closing"])
+    filled = lined.select(
+        "member_id", *[money(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in ("local_closing", "central_closing")]
+    )
+    return filled.withColumn("exposure", money(F.col("local_closing") + F.col("central_closing")))

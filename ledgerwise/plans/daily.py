@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwise.operators import report as report_ops
 from ledgerwise.operators.audit import closing_differences
 from ledgerwise.plans.jobs import Period, WalletJobs
 from ledgerwise.schemas import SNAPSHOT
@@ -109,3 +110,10 @@ def feather_export(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{jobs.out}/feather_snapshot"
     feather_write(snap, path)
     return feather_scan(spark, path, SNAPSHOT)
+
+
+def member_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member at the end of 10 March: local wallet closings plus the central balance."""
+    jobs = WalletJobs(spark, folder)
+    jobs.bootstrap(PERIOD)
+    return report_ops.member_exposure(jobs.roll_forward(DAY), jobs.tables.ledger, DAY)

@@ -410,3 +410,24 @@ SNAPSHOT_STORE_SQL = (
     "WITH " + _BASE + "," + BOOTSTRAP + "," + ROLLED
     + "SELECT * FROM snapshot UNION ALL SELECT * FROM rolled"
 )
+
+MEMBER_EXPOSURE_SQL = (
+    "WITH " + _BASE + "," + BOOTSTRAP + "," + ROLLED + """,
+local AS (SELECT member_id, sum(closing) AS local_closing FROM rolled GROUP BY member_id),
+central AS (
+    SELECT member_id, min(value) AS central_closing FROM (
+        SELECT member_id, distance, value, min(distance) OVER (PARTITION BY member_id) AS best FROM (
+            SELECT member_id,
+                   CASE WHEN posted_at < TIMESTAMP '2026-03-11 00:00:00' THEN balance_after
+                        ELSE balance_before END AS value,
+                   abs(epoch_us(posted_at) - epoch_us(TIMESTAMP '2026-03-11 00:00:00')) AS distance
+            FROM ledger))
+    WHERE distance = best GROUP BY member_id
+)
+SELECT member_id,
+       CAST(coalesce(l.local_closing, 0) AS DECIMAL(18, 2)) AS local_closing,
+       CAST(coalesce(c.central_closing, 0) AS DECIMAL(18, 2)) AS central_closing,
+       CAST(coalesce(l.local_closing, 0) + coalesce(c.central_closing, 0) AS DECIMAL(18, 2)) AS exposure
+FROM local l FULL OUTER JOIN central c USING (member_id)
+"""
+)
