@@ -36,7 +36,7 @@ from ledgerwise.sources.stores import (
     write_snapshot,
 )
 from ledgerwise.sources.tables import Tables, load_tables
-from ledgerwise.sources.workspace import fresh_dir
+from ledgerwise.sources.workspace import fresh_dir, work_dir
 
 
 @dataclass(frozen=True)
@@ -74,6 +74,7 @@ class WalletJobs:
         self.spark = spark
         self.tables: Tables = load_tables(spark, folder)
         self.rules = rules
+        work_dir(spark)  # makes sure checkpoints have a shared folder
         self.out = out_dir or fresh_dir(spark, "run")
         self._catalog: Catalog | None = None
         self._extracts: dict[tuple, DataFrame] = {}
@@ -152,7 +153,8 @@ class WalletJobs:
         store = store or self.snapshot_store
         previous = read_snapshot(self.spark, store, day - dt.timedelta(days=1))
         snap = roll_forward_snapshot(previous, self.tables, self.catalog, day, self.rules)
-        write_snapshot(snap, store)
+        # The plan reads only the previous day's partition, never the one it replaces.
+        write_snapshot(snap, store, stage=False)
         return read_snapshot(self.spark, store, day)
 
     def backfill(self, first_day: dt.date, last_day: dt.date, store: str | None = None) -> DataFrame:
