@@ -154,23 +154,33 @@ def duplicate_payouts(
     """Payout instants at which one member got more than one bet on one game type."""
     names = sizes.members(members_by_name(members))
     paid = settled_bets(bets.select("bet_id", "player_name", "game_type", "paid_at", "net"), start, end)
-    return (
-        paid.join(names, F.col("player_name") == F.col("_name"))
-        .groupBy("member_id", "game_type", "paid_at")
-        .agg(F.count("bet_id").alias("bet_count"), money_sum("net").alias("total_net"))
+    # A name maps to its member through a lookup, so grouping by name first gives
+    # the same groups; only the repeated instants then meet the members table.
+    repeated = (
+        paid.filter(F.col("player_name").isNotNull())
+        .groupBy("player_name", "game_type", "paid_at")
+        .agg(F.count("bet_id").alias("bet_count"), F.sum("net").alias("total_net"))
         .filter(F.col("bet_count") > 1)
     )
+    return repeated.join(names, F.col("player_name") == F.col("_name")).select(
+        "member_id", "game_type", "paid_at", "bet_count", money("total_net").alias("total_net")
+    )
 
 
 def busiest_member(bets: DataFrame, members: DataFrame, sizes: SideSizes = NO_HINTS) -> DataFrame:
     """One row: the member holding the most distinct bets (ties: lowest member_id)."""
     names = sizes.members(members_by_name(members))
-    per_member = (
+    per_name = (
         drop_copies(bets.select("bet_id", "player_name"), "bet_id")
-        .join(names, F.col("player_name") == F.col("_name"))
-        .groupBy("member_id")
+        .filter(F.col("player_name").isNotNull())
+        .groupBy("player_name")
         .agg(F.count(F.lit(1)).alias("bets"))
     )
+    per_member = (
+        per_name.join(names, F.col("player_name") == F.col("_name"))
+        .groupBy("member_id")
+        .agg(F.sum("bets").alias("bets"))
+    )
     return per_member.orderBy(F.col("bets").desc(), F.col("member_id").asc()).limit(1).select("member_id")
 
 
@@ -223,19 +233,26 @@ def orphan_activity(
     (bets: net; transfers: -amount).
     """
     names = sizes.members(members_by_name(members))
-    bet_rows = (
+    per_name = (
         catalog.resolve_games(bets)
-        .filter(F.col("product_id").isNotNull())
-        .join(names, F.col("player_name") == F.col("_name"))
-        .select(*WALLET_KEYS, F.lit("bet").alias("source"), F.col("net").alias("change"))
+        .filter(F.col("product_id").isNotNull() & F.col("player_name").isNotNull())
+        .groupBy("player_name", "product_id")
+        .agg(F.count(F.lit(1)).alias("row_count"), F.sum("net").alias("change"))
+    )
+    bet_rows = per_name.join(names, F.col("player_name") == F.col("_name")).select(
+        *WALLET_KEYS, F.lit("bet").alias("source"), "row_count", "change"
+    )
+    moves = (
+        transfers.groupBy(*WALLET_KEYS)
+        .agg(F.count(F.lit(1)).alias("row_count"), F.sum(-F.col("amount")).alias("change"))
+        .select(*WALLET_KEYS, F.lit("transfer").alias("source"), "row_count", "change")
     )
-    moves = transfers.select(*WALLET_KEYS, F.lit("transfer").alias("source"), (-F.col("amount")).alias("change"))
     keys = wallets.select(*WALLET_KEYS)
     return (
         bet_rows.unionByName(moves)
         .join(keys, WALLET_KEYS, "left_anti")
         .groupBy(*WALLET_KEYS, "source")
-        .agg(F.count(F.lit(1)).alias("row_count"), money_sum("change").alias("total_change"))
+        .agg(F.sum("row_count").alias("row_count"), money_sum("change").alias("total_change"))
     )
 
 
@@ -258,8 +275,11 @@ def unresolved_activity(
     from ledgerwise.functions.exprs import transfer_into_key, transfer_out_key
 
     names = sizes.members(members_by_name(members))
+    per_label = bets.groupBy("player_name", "game_type").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("net").alias("amount")
+    )
     bet_rows = (
-        catalog.resolve_games(bets)
+        catalog.resolve_games(per_label)
         .join(names, F.col("player_name") == F.col("_name"), "left")
         .select(
             F.lit("bet").alias("source"),
@@ -267,7 +287,8 @@ def unresolved_activity(
             F.when(F.col("member_id").isNull(), F.lit("member"))
             .when(F.col("product_id").isNull(), F.lit("product"))
             .alias("reason"),
-            F.col("net").alias("amount"),
+            "row_count",
+            "amount",
         )
     )
     et = F.col("entry_type")
@@ -284,13 +305,14 @@ def unresolved_activity(
         F.when(F.col("member_id").isNull(), F.lit("member"))
         .when(F.col("product_id").isNull(), F.lit("product"))
         .alias("reason"),
+        F.lit(1).cast("long").alias("row_count"),
         "amount",
     )
     out = (
         bet_rows.unionByName(entry_rows)
         .filter(F.col("reason").isNotNull())
         .groupBy("source", "label", "reason")
-        .agg(F.count(F.lit(1)).alias("row_count"), money_sum("amount").alias("total_amount"))
+        .agg(F.sum("row_count").alias("row_count"), money_sum("amount").alias("total_amount"))
     )
     if strict:
         require_empty(out, "unresolved bets or transfers")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.exprs import day_start, end_of_day, money, money_sum
 from ledgerwise.operators.activity import WALLET_KEYS
+from ledgerwise.operators.polls import members_without_wallets
 from ledgerwise.schemas import MONEY, SNAPSHOT_COLUMNS
 
 def zero():
@@ -145,7 +146,9 @@ def seeded_on_registration(
         (F.col("registered_at") >= day_start(F.lit(first_day)))
         & (F.col("registered_at") < day_start(F.date_add(F.lit(last_day), 1)))
     ).select("member_id", reg_day.alias("first_day"))
-    lacking = newcomers.join(existing.select("member_id"), "member_id", "left_anti")
+    lacking = newcomers.join(
+        members_without_wallets(newcomers.select("member_id"), existing), "member_id", "left_semi"
+    )
     return lacking.select(
         "member_id",
         F.explode(owning_products).alias("product_id"),

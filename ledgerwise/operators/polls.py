@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.exprs import money, ntz
+from ledgerwise.functions.frames import row_count_at_most
 
 POLL_COLUMNS = ["poll_id", "member_id", "product_id", "polled_at", "updated_at", "balance"]
 
@@ -140,6 +141,20 @@ def repeated_wallet_polls(polls: DataFrame, first: dt.datetime, last: dt.datetim
     )
 
 
+def members_without_wallets(newcomers: DataFrame, wallets: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Newcomers (member ids) who hold no wallet.
+
+    Newcomers of a window are few next to all wallets, so when their count is
+    within ``max_rows`` they are broadcast and the wallets are only scanned
+    (a semi join), never shuffled; otherwise a plain anti join runs.
+    """
+    if not row_count_at_most(newcomers, max_rows):
+        return newcomers.join(wallets.select("member_id"), "member_id", "left_anti")
+    small = F.broadcast(newcomers)
+    holding = wallets.select("member_id").join(small, "member_id", "left_semi").distinct()
+    return newcomers.join(holding, "member_id", "left_anti")
+
+
 def seed_new_wallets(
     wallets: DataFrame,
     members: DataFrame,
@@ -155,7 +170,7 @@ def seed_new_wallets(
     newcomers = members.filter(
         (F.col("registered_at") >= ntz(start)) & (F.col("registered_at") < ntz(end))
     ).select("member_id")
-    lacking = newcomers.join(wallets.select("member_id"), "member_id", "left_anti")
+    lacking = members_without_wallets(newcomers, wallets)
     return lacking.select(
         "member_id",
         F.explode(owning_products).alias("product_id"),
