@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.config import DEFAULT_RULES, WalletRules
 from ledgerwise.functions.exprs import money
-from ledgerwise.functions.frames import NO_HINTS, SideSizes
+from ledgerwise.functions.frames import NO_HINTS, SideSizes, row_count_at_most
 from ledgerwise.operators.activity import (
     WALLET_KEYS,
     bet_deltas,
@@ -123,8 +123,14 @@ def roll_forward_snapshot(
     catalog: Catalog,
     day: dt.date,
     rules: WalletRules = DEFAULT_RULES,
+    materialize: bool = True,
 ) -> DataFrame:
-    """Snapshot of ``day`` from the snapshot of the day before."""
+    """Snapshot of ``day`` from the snapshot of the day before.
+
+    One day's deltas are small next to the snapshot: with ``materialize``
+    they are checkpointed once and, within the broadcast bound, broadcast
+    into the join, so the previous snapshot is only scanned, never shuffled.
+    """
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     carried = carry_forward(previous)
@@ -133,7 +139,12 @@ def roll_forward_snapshot(
     wallets = carried.unionByName(seeds.select(*carried.columns))
     game = summary_deltas(tables.daily_summary, catalog, day)
     moves = transfer_sums(wallet_transfers(tables.ledger, catalog, since=start, until=end))
-    return apply_deltas(wallets, combine_deltas(game, moves), day)
+    deltas = combine_deltas(game, moves)
+    if materialize:
+        deltas = deltas.checkpoint(eager=True)
+        if row_count_at_most(deltas, rules.max_broadcast_rows):
+            deltas = F.broadcast(deltas)
+    return apply_deltas(wallets, deltas, day)
 
 
 def range_deltas(
