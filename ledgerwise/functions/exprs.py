@@ -81,7 +81,3 @@ def transfer_out_key(entry_type: str | Column = "entry_type") -> Column:
         c.endswith(OUT_SUFFIX) & (F.length(c) > n),
         F.substring(c, F.lit(1), F.length(c) - n),
     )
-
-
-def lower_type(c: str | Column = "entry_type") -> Column:
-    return F.lower(col(c))

@@ -22,22 +22,6 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast a dimension whose size must stay small, failing loudly if not."""
-    if not row_count_at_most(df, max_rows):
-        raise DataCheckError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
-    return F.broadcast(df)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when its row count is within ``max_rows``.
-
-    Beyond the bound the frame is returned unchanged, so the join becomes a
-    shuffle join whose skewed partitions adaptive execution can split.
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 @dataclass(frozen=True)
 class SideSizes:
     """Whether member-sized and wallet-sized join sides may be broadcast.

@@ -135,6 +135,7 @@ def seeded_on_registration(
     owning_products,
     first_day: dt.date,
     last_day: dt.date,
+    max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Zero wallets for members registering on a day in [first_day, last_day] with no wallet.
 
@@ -147,7 +148,9 @@ def seeded_on_registration(
         & (F.col("registered_at") < day_start(F.date_add(F.lit(last_day), 1)))
     ).select("member_id", reg_day.alias("first_day"))
     lacking = newcomers.join(
-        members_without_wallets(newcomers.select("member_id"), existing), "member_id", "left_semi"
+        members_without_wallets(newcomers.select("member_id"), existing, max_broadcast_rows),
+        "member_id",
+        "left_semi",
     )
     return lacking.select(
         "member_id",

@@ -161,6 +161,7 @@ def seed_new_wallets(
     owning_products,
     start: dt.datetime,
     end: dt.datetime,
+    max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Zero wallets for members registered in [start, end) who have no wallet at all.
 
@@ -170,7 +171,7 @@ def seed_new_wallets(
     newcomers = members.filter(
         (F.col("registered_at") >= ntz(start)) & (F.col("registered_at") < ntz(end))
     ).select("member_id")
-    lacking = members_without_wallets(newcomers, wallets)
+    lacking = members_without_wallets(newcomers, wallets, max_broadcast_rows)
     return lacking.select(
         "member_id",
         F.explode(owning_products).alias("product_id"),

@@ -56,7 +56,9 @@ def bootstrap_wallets(
     clean: DataFrame, members: DataFrame, catalog: Catalog, start: dt.datetime, cutoff: dt.datetime
 ) -> DataFrame:
     """Clean polls plus zero wallets of newcomers, without shared products' own wallets."""
-    seeds = seed_new_wallets(clean, members, catalog.owning_products(), start, cutoff)
+    seeds = seed_new_wallets(
+        clean, members, catalog.owning_products(), start, cutoff, catalog.rules.max_broadcast_rows
+    )
     return (
         clean.select(*WALLET_KEYS, "polled_at", "balance")
         .unionByName(seeds)
@@ -134,7 +136,9 @@ def roll_forward_snapshot(
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     carried = carry_forward(previous)
-    seeds = seed_new_wallets(carried, tables.members, catalog.owning_products(), start, end)
+    seeds = seed_new_wallets(
+        carried, tables.members, catalog.owning_products(), start, end, rules.max_broadcast_rows
+    )
     seeds = catalog.with_wallet_key(seeds.withColumnRenamed("balance", "opening"))
     wallets = carried.unionByName(seeds.select(*carried.columns))
     game = summary_deltas(tables.daily_summary, catalog, day)
@@ -185,7 +189,8 @@ def backfill_snapshots(
     """
     carried = carry_forward(start_snapshot).withColumn("first_day", F.lit(first_day))
     seeds = seeded_on_registration(
-        tables.members, carried, catalog.owning_products(), first_day, last_day
+        tables.members, carried, catalog.owning_products(), first_day, last_day,
+        catalog.rules.max_broadcast_rows,
     )
     seeds = catalog.with_wallet_key(seeds)
     wallets = carried.unionByName(seeds.select(*carried.columns))

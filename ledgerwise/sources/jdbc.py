@@ -59,8 +59,3 @@ def jdbc_export(
 ) -> None:
     """Write a relational read as numbered Parquet files of at most ``rows_per_file`` rows."""
     df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
-
-
-def settled_zero_net_tickets(tickets: DataFrame) -> DataFrame:
-    """Provider tickets the main feed omits: settled with a zero net result."""
-    return tickets.filter("is_settled AND net = 0")
