@@ -190,3 +190,24 @@ def member_exposure(snapshot: DataFrame, ledger: DataFrame, day: dt.date) -> Dat
         "member_id", *[money(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in ("local_closing", "central_closing")]
     )
     return filled.withColumn("exposure", money(F.col("local_closing") + F.col("central_closing")))
+
+
+def daily_wallet_kpis(snapshots: DataFrame) -> DataFrame:
+    """Per business day over daily snapshots: wallet counts and money totals.
+
+    One pass with conditional aggregates: wallets, wallets that changed,
+    wallets below zero, wallets that went below zero that day, and the total
+    opening, delta and closing.
+    """
+    changed = F.col("delta") != 0
+    negative = F.col("closing") < 0
+    newly = (F.col("opening") >= 0) & negative
+    return snapshots.groupBy("business_date").agg(
+        F.count(F.lit(1)).alias("wallets"),
+        F.count(F.when(changed, 1)).alias("changed_wallets"),
+        F.count(F.when(negative, 1)).alias("negative_wallets"),
+        F.count(F.when(newly, 1)).alias("newly_negative_wallets"),
+        money_sum("opening").alias("total_opening"),
+        money_sum("delta").alias("total_delta"),
+        money_sum("closing").alias("total_closing"),
+    )

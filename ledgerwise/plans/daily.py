@@ -117,3 +117,10 @@ def member_exposure(spark: SparkSession, folder: str) -> DataFrame:
     jobs = WalletJobs(spark, folder)
     jobs.bootstrap(PERIOD)
     return report_ops.member_exposure(jobs.roll_forward(DAY), jobs.tables.ledger, DAY)
+
+
+def daily_wallet_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day from 10 to 31 March: wallet counts and money totals of the daily snapshots."""
+    jobs = WalletJobs(spark, folder)
+    jobs.bootstrap(PERIOD)
+    return report_ops.daily_wallet_kpis(jobs.backfill(DAY, LAST_DAY))

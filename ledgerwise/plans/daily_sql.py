@@ -431,3 +431,16 @@ SELECT member_id,
 FROM local l FULL OUTER JOIN central c USING (member_id)
 """
 )
+
+DAILY_WALLET_KPIS_SQL = (
+    "WITH " + _BASE + "," + BOOTSTRAP + "," + backfill_ctes("2026-03-31") + """
+SELECT business_date, count(*) AS wallets,
+       count(*) FILTER (WHERE delta <> 0) AS changed_wallets,
+       count(*) FILTER (WHERE closing < 0) AS negative_wallets,
+       count(*) FILTER (WHERE opening >= 0 AND closing < 0) AS newly_negative_wallets,
+       CAST(sum(opening) AS DECIMAL(18, 2)) AS total_opening,
+       CAST(sum(delta) AS DECIMAL(18, 2)) AS total_delta,
+       CAST(sum(closing) AS DECIMAL(18, 2)) AS total_closing
+FROM filled GROUP BY business_date
+"""
+)

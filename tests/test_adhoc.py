@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerwise.plans import adhoc, adhoc_sql
+from ledgerwise.functions.frames import DataCheckError
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -50,3 +51,15 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, job, sql):
     folder = f"{data_dir}/sf0.01"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_odd_rows(spark, data_dir, job, sql):
+    """The odd tables: nulls, repeated rows and keys, and a game map that breaks a rule."""
+    folder = f"{data_dir}/odd"
+    try:
+        result = job(spark, folder)
+    except DataCheckError as err:
+        assert "game type is listed under two wallet keys" in str(err)
+        return
+    assert_same(result, duck(folder), sql)
