@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ad-hoc queries of :mod:`ledgerwise.plans.adhoc`."""
+"""Plain SQL (DuckDB dialect) stating what is returned by the ad-hoc queries of :mod:`ledgerwise.plans.adhoc`."""
 
 from ledgerwise.plans.daily_sql import _BASE
 from ledgerwise.plans.steps_sql import _EXTRACT_SEEDS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audits of :mod:`ledgerwise.plans.audits`."""
+"""Plain SQL (DuckDB dialect) stating what is returned by the audits of :mod:`ledgerwise.plans.audits`."""
 
 from ledgerwise.plans.daily_sql import _BASE, BOOTSTRAP, ROLLED
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reconciliation of the shipped tables.
+"""Plain SQL (DuckDB dialect) stating what is returned by the reconciliation of the shipped tables.
 
 Each constant states, as a plain query over the input tables registered as
 views under their own names, what one job of :mod:`ledgerwise.plans.daily`

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the single steps of :mod:`ledgerwise.plans.steps`."""
+"""Plain SQL (DuckDB dialect) stating what is returned by the single steps of :mod:`ledgerwise.plans.steps`."""
 
 from ledgerwise.plans.daily_sql import _BASE, BOOTSTRAP, REPORT_PARTS, ROLLED, POSITIVE_TOTAL
 

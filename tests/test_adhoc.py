@@ -1,4 +1,4 @@
-"""Ad-hoc queries against their reference SQL."""
+"""Ad-hoc queries against plain SQL stating their results."""
 
 import pytest
 
@@ -48,7 +48,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_sql(spark, data_dir, job, sql):
     folder = f"{data_dir}/sf0.01"
     assert_same(job(spark, folder), duck(folder), sql)
 
