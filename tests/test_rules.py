@@ -29,7 +29,10 @@ def frame(spark, schema, rows):
 
 @pytest.fixture(scope="module")
 def small(spark):
-    """One member with a wallet on the refund product, and a day of activity around its poll."""
+    """One member with a wallet on the refund product, and a day of activity around its poll.
+
+    All rows are made up for the test.
+    """
     t = SimpleNamespace()
     t.products = frame(spark, PRODUCTS, [(11, "JadeSport"), (12, "JadeESport"), (4, "DuneLotto")])
     t.game_map = frame(spark, GAME_MAP, [("jadesport", "JadeSport"), ("jadesport", "JadeESport")])

@@ -35,6 +35,7 @@ def test_time_slices_put_boundary_rows_in_one_slice(spark):
 
 
 def test_feather_round_trip_keeps_nulls_and_money(spark, tmp_path):
+    # Made-up bets for the test, with a repeated row and nulls.
     rows = [
         (1, "ann", "JadeSport", dt.datetime(2026, 3, 1, 1, 2, 3, 456789), None, D("10.25"), D("-3.10")),
         (1, "ann", "JadeSport", dt.datetime(2026, 3, 1, 1, 2, 3, 456789), None, D("10.25"), D("-3.10")),
