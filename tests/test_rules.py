@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.frames import DataCheckError
 from ledgerwise.functions.ordering import with_position
 from ledgerwise.functions.windows import previous_values, running_sums, time_chunk
-from ledgerwise.operators import activity, polls, report
+from ledgerwise.operators import activity, audit, polls, report
 from ledgerwise.operators.catalog import Catalog
 from ledgerwise.plans.wallets import backfill_snapshots, bootstrap_snapshot, roll_forward_snapshot
 from ledgerwise.schemas import (
@@ -246,3 +246,31 @@ def test_backfill_equals_repeated_roll_forward(spark, data_dir):
         before = by_day.get((d - dt.timedelta(days=1), m, p))
         if before is not None:
             assert before.closing == r.opening
+
+
+def test_unresolved_activity_strict_mode_fails(spark, small):
+    catalog = Catalog.build(small.products, small.game_map)
+    bets = activity.settled_bets(small.bets, None, None)
+    rows = audit.unresolved_activity(bets, small.ledger, small.members, catalog).collect()
+    got = {(r.source, r.label, r.reason): r.row_count for r in rows}
+    assert got[("bet", "NoSuchGame", "product")] == 1
+    assert got[("bet", "JadeSport", "member")] == 1
+    assert got[("transfer", " jadesport to main", "product")] == 1
+    # Matching is case-sensitive: 'Main to ...' is not transfer-like at all.
+    assert not any(label == "Main to jadesport" for _, label, _ in got)
+    with pytest.raises(DataCheckError):
+        audit.unresolved_activity(bets, small.ledger, small.members, catalog, strict=True)
+
+
+def test_negative_wallet_audits_honour_exclusions_and_limits(spark):
+    from ledgerwise.schemas import SNAPSHOT
+
+    day = dt.date(2026, 3, 10)
+    rows = [
+        (day, m, p, "k", T(2026, 3, 1), D(o), D(c) - D(o), D(c), T(2026, 3, 10, 23, 59, 59))
+        for m, p, o, c in [(1, 1, "5", "-3"), (2, 1, "0", "-9"), (3, 2, "-1", "-4"), (4, 12, "2", "-50"), (5, 1, "-2", "-2")]
+    ]
+    snap = frame(spark, SNAPSHOT, rows)
+    assert [r.member_id for r in audit.newly_negative_wallets(snap).collect()] == [4, 2, 1]
+    assert [r.member_id for r in audit.newly_negative_wallets(snap, exclude=[12], k=1).collect()] == [2]
+    assert [r.member_id for r in audit.negative_active_wallets(snap, exclude=[12]).collect()] == [2, 3, 1]
