@@ -28,13 +28,10 @@ def ledger_with_previous(ledger: DataFrame, chunk_unit: str = "hour") -> DataFra
 
     Entries are ordered per member by posted_at, then entry_id.
     """
-    rows = drop_copies(
-        ledger.select("entry_id", "member_id", "posted_at", "amount", "balance_before", "balance_after"),
-        "entry_id",
-    )
+    raw = ledger.select("entry_id", "member_id", "posted_at", "amount", "balance_before", "balance_after")
     return previous_values(
-        rows, ["member_id"], LEDGER_ORDER, time_chunk("posted_at", chunk_unit),
-        ["entry_id", "balance_after"],
+        drop_copies(raw, "entry_id"), ["member_id"], LEDGER_ORDER, time_chunk("posted_at", chunk_unit),
+        ["entry_id", "balance_after"], summary_rows=raw,
     )
 
 
