@@ -131,11 +131,17 @@ def wallet_statement(
     events = bets.unionByName(moves)
     order = ["event_at", "source", "source_id"]
     chunk = time_chunk("event_at", chunk_unit)
+    is_bet = F.col("source") == "bet"
     events = running_sums(
-        events, [*WALLET_KEYS, "source"], order, chunk, {"running_source": "change"}, cast_to=MONEY
-    )
-    events = running_sums(
-        events, WALLET_KEYS, order, chunk, {"running_total": "change"}, cast_to=MONEY
+        events, WALLET_KEYS, order, chunk,
+        {
+            "_running_bet": F.when(is_bet, F.col("change")).otherwise(0),
+            "_running_transfer": F.when(~is_bet, F.col("change")).otherwise(0),
+            "running_total": "change",
+        },
+        cast_to=MONEY,
+    ).withColumn(
+        "running_source", F.when(is_bet, F.col("_running_bet")).otherwise(F.col("_running_transfer"))
     )
     opening = sizes.wallets(wallets.select(*WALLET_KEYS, "balance"))
     return events.join(opening, WALLET_KEYS).select(
