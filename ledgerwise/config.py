@@ -40,6 +40,9 @@ class WalletRules:
     # Time granularity that splits one key's ordered history into independent
     # chunks, so a very active member never lands in a single task.
     scan_chunk: str = "hour"
+    # A (key, chunk) bucket above this many rows is cut into ``scan_fine_chunk`` buckets.
+    max_chunk_rows: int = 1_000_000
+    scan_fine_chunk: str = "second"
 
     @property
     def shared_sources(self) -> tuple[int, ...]:

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.config import DEFAULT_RULES, WalletRules
 from ledgerwise.functions.exprs import money, money_sum, ntz, shift_hours
 from ledgerwise.functions.frames import NO_HINTS, SideSizes, drop_copies, require_empty
-from ledgerwise.functions.windows import previous_values, running_sums, time_chunk
+from ledgerwise.functions.windows import adaptive_chunk_frames, previous_values, running_sums
 from ledgerwise.operators.activity import WALLET_KEYS, members_by_name, settled_bets
 from ledgerwise.operators.catalog import Catalog
 from ledgerwise.schemas import MONEY
@@ -23,25 +24,36 @@ from ledgerwise.schemas import MONEY
 LEDGER_ORDER = ["posted_at", "entry_id"]
 
 
-def ledger_with_previous(ledger: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def ledger_with_previous(ledger: DataFrame, rules: WalletRules = DEFAULT_RULES) -> DataFrame:
     """Each entry (once) with the member's previous entry id and balance_after.
 
     Entries are ordered per member by posted_at, then entry_id.
     """
     raw = ledger.select("entry_id", "member_id", "posted_at", "amount", "balance_before", "balance_after")
+    rows, summary = _chunked([drop_copies(raw, "entry_id"), raw], ["member_id"], "posted_at", rules)
     return previous_values(
-        drop_copies(raw, "entry_id"), ["member_id"], LEDGER_ORDER, time_chunk("posted_at", chunk_unit),
-        ["entry_id", "balance_after"], summary_rows=raw,
+        rows, ["member_id"], LEDGER_ORDER, F.col(_CHUNK_COL), ["entry_id", "balance_after"],
+        summary_rows=summary,
+    ).drop(_CHUNK_COL)
+
+
+_CHUNK_COL = "_adaptive_chunk"
+
+
+def _chunked(frames, keys, ts, rules: WalletRules):
+    return adaptive_chunk_frames(
+        frames, keys, ts, _CHUNK_COL, rules.scan_chunk, rules.scan_fine_chunk,
+        rules.max_chunk_rows, rules.max_broadcast_rows,
     )
 
 
-def ledger_gaps(ledger: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def ledger_gaps(ledger: DataFrame, rules: WalletRules = DEFAULT_RULES) -> DataFrame:
     """Entries whose balance_before does not continue the previous entry's balance_after.
 
     A member's first entry is never flagged; amounts compare as exact decimals.
     """
     return (
-        ledger_with_previous(ledger, chunk_unit)
+        ledger_with_previous(ledger, rules)
         .filter(
             F.col("prev_entry_id").isNotNull()
             & (F.col("balance_before") != F.col("prev_balance_after"))
@@ -50,13 +62,13 @@ def ledger_gaps(ledger: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     )
 
 
-def ledger_running_total(ledger: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def ledger_running_total(ledger: DataFrame, rules: WalletRules = DEFAULT_RULES) -> DataFrame:
     """Each entry (once) with the member's running sum of amount in time order."""
     rows = drop_copies(ledger.select("entry_id", "member_id", "posted_at", "amount"), "entry_id")
+    (rows,) = _chunked([rows], ["member_id"], "posted_at", rules)
     return running_sums(
-        rows, ["member_id"], LEDGER_ORDER, time_chunk("posted_at", chunk_unit),
-        {"running_amount": "amount"}, cast_to=MONEY,
-    )
+        rows, ["member_id"], LEDGER_ORDER, F.col(_CHUNK_COL), {"running_amount": "amount"}, cast_to=MONEY,
+    ).drop(_CHUNK_COL)
 
 
 def newly_negative_wallets(
@@ -92,7 +104,7 @@ def wallet_statement(
     transfers: DataFrame,
     until: dt.datetime,
     sizes: SideSizes = NO_HINTS,
-    chunk_unit: str = "hour",
+    rules: WalletRules = DEFAULT_RULES,
 ) -> DataFrame:
     """A time-ordered statement per wallet from its poll up to ``until``.
 
@@ -128,9 +140,9 @@ def wallet_statement(
             money(-F.col("amount")).alias("change"),
         )
     )
-    events = bets.unionByName(moves)
     order = ["event_at", "source", "source_id"]
-    chunk = time_chunk("event_at", chunk_unit)
+    (events,) = _chunked([bets.unionByName(moves)], WALLET_KEYS, "event_at", rules)
+    chunk = F.col(_CHUNK_COL)
     is_bet = F.col("source") == "bet"
     events = running_sums(
         events, WALLET_KEYS, order, chunk,
@@ -142,7 +154,7 @@ def wallet_statement(
         cast_to=MONEY,
     ).withColumn(
         "running_source", F.when(is_bet, F.col("_running_bet")).otherwise(F.col("_running_transfer"))
-    )
+    ).drop(_CHUNK_COL)
     opening = sizes.wallets(wallets.select(*WALLET_KEYS, "balance"))
     return events.join(opening, WALLET_KEYS).select(
         *WALLET_KEYS, "event_at", "source", "source_id", "change", "running_source",

@@ -121,7 +121,7 @@ def agg_multi(spark: SparkSession, folder: str) -> DataFrame:
 def window_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger entry with the member's previous closing balance."""
     jobs = WalletJobs(spark, folder)
-    return audit.ledger_with_previous(jobs.tables.ledger, jobs.rules.scan_chunk).select(
+    return audit.ledger_with_previous(jobs.tables.ledger, jobs.rules).select(
         "entry_id", "member_id", "posted_at", "balance_before", "prev_balance_after"
     )
 
@@ -129,7 +129,7 @@ def window_lag(spark: SparkSession, folder: str) -> DataFrame:
 def window_running_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger entry with the member's running total of amounts."""
     jobs = WalletJobs(spark, folder)
-    return audit.ledger_running_total(jobs.tables.ledger, jobs.rules.scan_chunk).select(
+    return audit.ledger_running_total(jobs.tables.ledger, jobs.rules).select(
         "entry_id", "member_id", "posted_at", "amount", "running_amount"
     )
 

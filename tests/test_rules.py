@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.frames import DataCheckError
 from ledgerwise.functions.ordering import with_position
-from ledgerwise.functions.windows import previous_values, running_sums, time_chunk
 from ledgerwise.operators import activity, audit, polls, report
 from ledgerwise.operators.catalog import Catalog
 from ledgerwise.plans.wallets import backfill_snapshots, bootstrap_snapshot, roll_forward_snapshot
@@ -195,8 +194,13 @@ def _hot_ledger(spark, seed=7):
     return frame(spark, LEDGER, rows)
 
 
-def test_chunked_scans_equal_plain_windows(spark):
+@pytest.mark.parametrize("max_chunk_rows", [1_000_000, 3])
+def test_chunked_scans_equal_plain_windows(spark, max_chunk_rows):
+    """Plain windows against chunked scans; with a tiny bound most hours are cut into seconds."""
+    from ledgerwise.config import WalletRules
+
     ledger = _hot_ledger(spark)
+    rules = WalletRules(max_chunk_rows=max_chunk_rows)
     w = Window.partitionBy("member_id").orderBy("posted_at", "entry_id")
     plain = ledger.select(
         "entry_id",
@@ -204,11 +208,10 @@ def test_chunked_scans_equal_plain_windows(spark):
         F.lag("balance_after").over(w).alias("p_bal"),
         F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
     )
-    chunk = time_chunk("posted_at", "hour")
-    prev = previous_values(ledger, ["member_id"], ["posted_at", "entry_id"], chunk, ["entry_id", "balance_after"])
-    runs = running_sums(ledger, ["member_id"], ["posted_at", "entry_id"], chunk, {"run": "amount"})
+    prev = audit.ledger_with_previous(ledger, rules)
+    runs = audit.ledger_running_total(ledger, rules)
     mine = prev.select("entry_id", F.col("prev_entry_id").alias("p_id"), F.col("prev_balance_after").alias("p_bal")).join(
-        runs.select("entry_id", "run"), "entry_id"
+        runs.select("entry_id", F.col("running_amount").alias("run")), "entry_id"
     )
     assert sorted(plain.collect()) == sorted(mine.select("entry_id", "p_id", "p_bal", "run").collect())
 
