@@ -37,6 +37,10 @@ class WalletRules:
     # Upper bound on rows of a member-sized table before it may be broadcast;
     # larger ones take a shuffle join instead.
     max_broadcast_rows: int = 2_000_000
+    # A (player, product) pair with more bets than this is spread over
+    # ``salt_buckets`` join partitions when its wallet side cannot be broadcast.
+    hot_key_rows: int = 1_000_000
+    salt_buckets: int = 64
     # Time granularity that splits one key's ordered history into independent
     # chunks, so a very active member never lands in a single task.
     scan_chunk: str = "hour"

@@ -21,7 +21,7 @@ from ledgerwise.functions.exprs import (
     transfer_into_key,
     transfer_out_key,
 )
-from ledgerwise.functions.frames import NO_HINTS, SideSizes, drop_copies
+from ledgerwise.functions.frames import NO_HINTS, SideSizes, drop_copies, row_count_at_most
 from ledgerwise.operators.catalog import Catalog
 
 WALLET_KEYS = ["member_id", "product_id"]
@@ -156,15 +156,66 @@ def wallets_by_name(wallets: DataFrame, members: DataFrame) -> DataFrame:
 def bets_on_wallets(
     bets: DataFrame, members: DataFrame, catalog: Catalog, wallets: DataFrame, sizes: SideSizes = NO_HINTS
 ) -> DataFrame:
-    """Windowed, copy-free bets joined to the wallet they land in (inner)."""
-    named = sizes.wallets(wallets_by_name(wallets, members))
+    """Windowed, copy-free bets joined to the wallet they land in (inner).
+
+    When the wallet side may be broadcast the bets are never shuffled for
+    the join.  Otherwise it is a shuffle join on (player, product), and pairs
+    with very many bets are salted (see :func:`_salted_wallet_join`).
+    """
+    named = wallets_by_name(wallets, members)
     d = catalog.resolve_games(bets).filter(F.col("product_id").isNotNull())
-    return d.join(
-        named,
-        (F.col("player_name") == F.col("_name")) & (d["product_id"] == named["product_id"]),
-    ).select(
-        named["member_id"], named["product_id"], "polled_at", "bet_id", "game_type",
-        "bet_at", "paid_at", "stake", "net",
+    if sizes.wallets_fit:
+        joined = d.join(
+            F.broadcast(named.withColumnRenamed("product_id", "_w_product")),
+            (F.col("player_name") == F.col("_name")) & (F.col("product_id") == F.col("_w_product")),
+        ).drop("product_id").withColumnRenamed("_w_product", "product_id")
+    else:
+        joined = _salted_wallet_join(d, named, catalog.rules)
+    out = ["member_id", "product_id", "polled_at", "bet_id", "game_type", "bet_at", "paid_at", "stake", "net"]
+    return joined.select(*out)
+
+
+def _salted_wallet_join(bets: DataFrame, named: DataFrame, rules) -> DataFrame:
+    """Shuffle join of bets to wallets that spreads hot (player, product) pairs.
+
+    Rows per pair are counted map-side; pairs above ``rules.hot_key_rows``
+    (at most rows / hot_key_rows of them, checkpointed and size-checked)
+    get their bets spread over ``rules.salt_buckets`` salts by a hash of the
+    bet id, and their single wallet row is repeated once per salt.  Other
+    pairs keep salt 0, so the wallet side grows only by the hot pairs.
+    """
+    keys = ["player_name", "product_id"]
+    hot = (
+        bets.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_pair_rows"))
+        .filter(F.col("_pair_rows") > rules.hot_key_rows)
+        .select(*keys, F.lit(True).alias("_hot"))
+        .checkpoint(eager=True)
+    )
+    if row_count_at_most(hot, rules.max_broadcast_rows):
+        hot = F.broadcast(hot)
+    buckets = rules.salt_buckets
+    salted_bets = bets.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64("bet_id"), F.lit(buckets))).otherwise(F.lit(0)).cast("long"),
+    ).drop("_hot")
+    salted_wallets = (
+        named.withColumnRenamed("_name", "player_name")
+        .join(hot, keys, "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
+                .otherwise(F.array(F.lit(0).cast("long")))
+            ),
+        )
+        .drop("_hot")
+        .withColumnRenamed("member_id", "_w_member")
+    )
+    return (
+        salted_bets.join(salted_wallets, [*keys, "_salt"])
+        .withColumnRenamed("_w_member", "member_id")
+        .drop("_salt")
     )
 
 

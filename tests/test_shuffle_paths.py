@@ -35,3 +35,11 @@ def test_roll_forward_and_backfill_without_broadcasts(spark, data_dir, no_broadc
     assert_same(boot, con, daily_sql.BOOTSTRAP_SNAPSHOT_SQL)
     assert_same(jobs.roll_forward(daily.DAY), con, daily_sql.ROLL_FORWARD_SNAPSHOT_SQL)
     assert_same(jobs.backfill(daily.DAY, daily.LAST_DAY), con, daily_sql.BACKFILL_SNAPSHOTS_SQL)
+
+
+def test_salted_bet_join_matches(spark, data_dir, no_broadcast):
+    """Tiny hot-pair bound: most (player, product) pairs are salted."""
+    folder = f"{data_dir}/sf0.01"
+    rules = WalletRules(max_broadcast_rows=0, hot_key_rows=20, salt_buckets=5)
+    jobs = WalletJobs(spark, folder, rules=rules)
+    assert_same(jobs.bootstrap(daily.PERIOD), duck(folder), daily_sql.BOOTSTRAP_SNAPSHOT_SQL)
