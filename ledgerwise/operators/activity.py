@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.config import WalletRules
 from ledgerwise.functions.exprs import (
     money,
     money_sum,
@@ -175,7 +176,7 @@ def bets_on_wallets(
     return joined.select(*out)
 
 
-def _salted_wallet_join(bets: DataFrame, named: DataFrame, rules) -> DataFrame:
+def _salted_wallet_join(bets: DataFrame, named: DataFrame, rules: WalletRules) -> DataFrame:
     """Shuffle join of bets to wallets that spreads hot (player, product) pairs.
 
     Rows per pair are counted map-side; pairs above ``rules.hot_key_rows``
