@@ -75,3 +75,58 @@ def test_poll_extract_keeps_one_row_per_wallet_and_poll(spark):
             per_wallet[w] = r
     assert sorted(tuple(r) for r in clean_rows) == sorted(per_wallet.values())
     assert clean.count() + quarantine.count() == len(best)
+
+
+def _random_ledger(rng, n=400):
+    """Made-up ledger rows around one midnight, with shared instants, copies and mixed letter case."""
+    kinds = ["ThirdPayment", "thirdpayment", "Payment-Adjustment", "PAYMENT-WITHDRAWAL", "Payment to Deposit",
+             "AffiliateWalletTrans", "Payment-BatchAdjuest", "VIP-Gift", "main to alpha", " payment-withdrawal"]
+    midnight = dt.datetime(2026, 3, 10)
+    rows = []
+    for i in range(n):
+        at = midnight + dt.timedelta(minutes=rng.choice([-90, -30, -30, 0, 30, 30, 600, 1500]))
+        amount = D(rng.randrange(-5000, 5000)) / 100
+        before = D(rng.randrange(0, 10000)) / 100
+        rows.append((i, rng.randrange(0, 12), at, rng.choice(kinds), amount, before, before + amount, None))
+    rows += rows[:15]
+    return rows
+
+
+def test_nearest_central_balance_equals_brute_force(spark):
+    from ledgerwise.operators import report
+    from ledgerwise.schemas import LEDGER
+
+    rows = _random_ledger(random.Random(21))
+    day = dt.date(2026, 3, 10)
+    midnight = dt.datetime(2026, 3, 10)
+    got = dict(report.opening_central_balance(spark.createDataFrame(rows, LEDGER), day).collect())
+    want = {}
+    for member in {r[1] for r in rows}:
+        mine = [r for r in rows if r[1] == member]
+        best = min(abs((r[2] - midnight).total_seconds()) for r in mine)
+        values = [r[6] if r[2] < midnight else r[5] for r in mine if abs((r[2] - midnight).total_seconds()) == best]
+        want[member] = min(values)
+    assert got == want
+
+
+def test_cash_flows_equal_brute_force(spark):
+    from ledgerwise.operators import report
+    from ledgerwise.schemas import LEDGER
+
+    rows = _random_ledger(random.Random(22))
+    day = dt.date(2026, 3, 10)
+    got = {r.member_id: (r.deposit, r.withdrawal, r.bonus) for r in report.cash_flows(
+        spark.createDataFrame(rows, LEDGER), day).collect()}
+    want = {}
+    for r in {r[0]: r for r in rows}.values():
+        if not (dt.datetime(2026, 3, 10) <= r[2] < dt.datetime(2026, 3, 11)):
+            continue
+        kind, amount = r[3].lower(), r[4]
+        dep = amount if kind in ("thirdpayment", "payment-adjustment", "payment to deposit") and amount > 0 else None
+        wd = amount if kind in ("payment-withdrawal", "payment-adjustment") and amount < 0 else None
+        bonus = amount if kind in ("affiliatewallettrans", "payment-batchadjuest") else None
+        if dep is None and wd is None and bonus is None:
+            continue
+        d0, w0, b0 = want.get(r[1], (D(0), D(0), D(0)))
+        want[r[1]] = (d0 + (dep or 0), w0 + (wd or 0), b0 + (bonus or 0))
+    assert got == {k: tuple(x.quantize(D("0.01")) for x in v) for k, v in want.items()}
