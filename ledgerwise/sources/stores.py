@@ -70,8 +70,16 @@ def read_partitioned(
 
 
 def write_snapshot(snapshot: DataFrame, store: str, stage: bool = False) -> None:
-    """Write snapshot rows, replacing exactly the business days they cover."""
-    overwrite_partitions(snapshot.select(*SNAPSHOT.fieldNames()), store, "business_date", stage)
+    """Write snapshot rows, replacing exactly the business days they cover.
+
+    Rows are sorted by day, member and product within each task, which the
+    partitioned writer needs by day anyway; it keeps Parquet row-group
+    statistics on ``member_id`` tight, so member lookups skip row groups.
+    """
+    rows = snapshot.select(*SNAPSHOT.fieldNames()).sortWithinPartitions(
+        "business_date", "member_id", "product_id"
+    )
+    overwrite_partitions(rows, store, "business_date", stage)
 
 
 def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
