@@ -70,3 +70,12 @@ def test_scans_read_only_needed_columns(jobs):
     text = plan_text(_plans(jobs)["bootstrap"])
     for schema in re.findall(r"ReadSchema: (struct<[^\n]*>)", text):
         assert "note" not in schema
+
+
+def test_roll_forward_never_shuffles_the_previous_snapshot(jobs):
+    text = plan_text(_plans(jobs)["roll_forward"])
+    assert "BroadcastHashJoin" in text and "LeftOuter" in text
+    assert re.search(r"Location: InMemoryFileIndex \[[^\]]*snapshots", text)
+    # No exchange may sit between the snapshot scan and the output: the only
+    # shuffles left are the small ones over newcomers and the day's activity.
+    assert "SortMergeJoin" not in text
