@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import line_dedup, near_dup, quality
+from ledgerwise.llm import line_dedup, mixing, near_dup, packing, quality, url_filter
 from ledgerwise.llm.common import read_table
 
 
@@ -24,3 +26,25 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_dup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents repeated or thinned so that small sources weigh more, in random order."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"), smoothing=0.5)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in gapless training sequences of 1,024 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.tokenized_pieces(read_table(spark, folder, "documents"), path, max_tokens=1024, end_id=2)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    packed = packing.pack(checked.drop("ids"), max_tokens=1024)
+    return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
+                         "sequence_id", "offset")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the url rules and the list of spam hosts let in."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, listed_hosts=url_filter.hosts_with_terms(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
