@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import line_dedup, mixing, near_dup, packing, quality, url_filter
+from ledgerwise.llm import close_vectors, line_dedup, mixing, near_dup, packing, quality, url_filter
 from ledgerwise.llm.common import read_table
 
 
@@ -48,3 +48,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     judged = url_filter.judge_urls(pages, listed_hosts=url_filter.hosts_with_terms(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def close_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return close_vectors.close_vectors(read_table(spark, folder, "embeddings"), least=0.98)
