@@ -3,8 +3,8 @@
 Documents are compared by their sets of word shingles.  Equal sets are merged into
 one class first, so thousands of copies cost as much as one text.  Classes that
 agree on a band of minima meet in a bucket, where each is compared with the most
-central member only; a bucket that still holds several groups after that is
-compared across its groups.  Signatures sort out most false candidates, the full
+central member only; buckets that still hold several groups after that are
+compared further until no new link is found.  Signatures sort out most false candidates, the full
 sets decide every link.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.common import stored
@@ -23,8 +23,8 @@ from ledgerwise.llm.components import connected_components
 
 BANDS = 32
 ROWS = 5
-# Buckets with more unresolved members than this are split by a second band.
-WIDE_BUCKET = 200
+# Buckets of up to this many members are compared pair by pair.
+SMALL_BUCKET = 16
 
 _RNG = np.random.default_rng(20)
 _A = _RNG.integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -140,6 +140,41 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int,
     )
 
 
+def _across_groups(slots: DataFrame, classes: DataFrame, groups: DataFrame, step: int) -> DataFrame:
+    """Candidate pairs (a, b) that share a bucket and are not connected yet.
+
+    Small buckets are compared completely, in the first step.  In larger ones every
+    member meets two others: a centre that changes with the step and the bucket, and
+    its neighbour when the bucket is sorted by the next band, where the most alike
+    stand side by side.  The pairs stay in proportion to the members.
+    """
+    grouped = slots.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+        "component", F.coalesce("component", "rep"))
+    mixed = (
+        grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low != high").select("bucket")
+    )
+    left = stored(grouped.join(mixed, "bucket"), "open-members")
+    place = F.array_position("bands", F.col("bucket")).cast("int") % BANDS
+    wide = (
+        left.where(F.col("members") > SMALL_BUCKET).join(classes.select("rep", "bands"), "rep")
+        .select("bucket", "component", F.col("rep").alias("a"), F.get("bands", place).alias("next"))
+    )
+    order = Window.partitionBy("bucket")
+    me = F.struct("component", F.col("a").alias("b"))
+    met = wide.select(
+        "component", "a", F.lag(me).over(order.orderBy("next", "a")).alias("neighbour"),
+        F.first(me).over(order.orderBy(F.xxhash64(F.lit(step), "bucket", "a"))).alias("centre"),
+    ).select("component", "a", F.explode(F.array("neighbour", "centre")).alias("other"))
+    pairs = met.where("component != other.component").select("a", "other.b")
+    if step:
+        return pairs
+    small = left.where(F.col("members") <= SMALL_BUCKET)
+    other = small.select(F.col("rep").alias("b"), F.col("component").alias("component_b"), "bucket")
+    every = small.withColumnRenamed("rep", "a").join(other, "bucket").where("component < component_b").select("a", "b")
+    return pairs.unionAll(every)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` or more, directly or in a chain.
 
@@ -180,27 +215,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                    "star-links")
     groups = connected_components(stars, "a", "b")
 
-    # Members of one bucket that the stars left in different groups are compared with each other.
-    grouped = slots.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-        "component", F.coalesce("component", "rep"))
-    mixed = (
-        grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high").select("bucket")
-    )
-    open_slots = grouped.join(mixed, "bucket").join(centres, "bucket").where("rep != centre")
-    other_bands = F.explode(F.col("bands"))
-    wide = (
-        open_slots.where(F.col("members") > WIDE_BUCKET).join(classes.select("rep", "bands"), "rep")
-        .select("rep", "component", "bucket", other_bands.alias("second"))
-        .where("second != bucket").select("rep", "component", F.xxhash64("bucket", "second").alias("bucket"))
-    )
-    narrow = open_slots.where(F.col("members") <= WIDE_BUCKET).select("rep", "component", "bucket")
-    left = stored(narrow.unionAll(wide), "open-members")
-    right = left.select(F.col("rep").alias("b"), F.col("component").alias("component_b"), "bucket")
-    across = (
-        left.withColumnRenamed("rep", "a").join(right, "bucket").where("component < component_b").select("a", "b")
-    )
-    groups = stored(connected_components(stars.unionAll(links(across)), "a", "b"), "document-groups")
+    confirmed, step = stars, 0
+    while True:
+        fresh = stored(links(_across_groups(slots, classes, groups, step)), "further-links")
+        if fresh.isEmpty():
+            break
+        confirmed, step = confirmed.unionAll(fresh), step + 1
+        groups = connected_components(confirmed, "a", "b")
 
     by_set = classes.select("set_id", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component"))
