@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import close_vectors, line_dedup, mixing, near_dup, packing, quality, url_filter
+from ledgerwise.llm import close_vectors, line_dedup, mixing, near_dup, packing, quality, token_files, url_filter
 from ledgerwise.llm.common import read_table
+from ledgerwise.sources.workspace import fresh_dir
 
 
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +54,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def close_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.98 or more."""
     return close_vectors.close_vectors(read_table(spark, folder, "embeddings"), least=0.98)
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document stands in the written token files, and a checksum of its ids."""
+    path = fresh_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(read_table(spark, folder, "documents"), path, tokenizer, end_id=1)
+    found = token_files.read_tokens(spark.read.schema(token_files.FRAMES).parquet(path))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
