@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import close_vectors, line_dedup, mixing, near_dup, packing, quality, token_files, url_filter
-from ledgerwise.llm.common import read_table
+from ledgerwise.llm import close_vectors, line_dedup, mixing, near_dup, packing, quality, repeats, token_files, url_filter
+from ledgerwise.llm.common import read_table, row_key
 from ledgerwise.sources.workspace import fresh_dir
 
 
@@ -63,3 +63,19 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_tokens(read_table(spark, folder, "documents"), path, tokenizer, end_id=1)
     found = token_files.read_tokens(spark.read.schema(token_files.FRAMES).parquet(path))
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of 400 bytes that stand elsewhere too."""
+    docs = read_table(spark, folder, "documents")
+    found = repeats.repeated_passages(docs, length=400)
+    cut = found.select(
+        "row_1", "row_2", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"]).alias("removed"),
+        F.size("spans").alias("spans"), F.sha2("kept", 256).alias("left")).dropDuplicates(["row_1", "row_2"])
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    row_1, row_2 = row_key("doc_id", "text")
+    whole = docs.select("doc_id", row_1.alias("row_1"), row_2.alias("row_2"), F.octet_length(text).alias("n_bytes"),
+                        F.sha2(text, 256).alias("whole"))
+    return whole.join(cut, ["row_1", "row_2"], "left").select(
+        "doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), F.coalesce("removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("left", "whole").alias("kept_sha256"))
