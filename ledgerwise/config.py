@@ -32,8 +32,6 @@ class WalletRules:
     deposit_types: tuple[str, ...] = ("thirdpayment", "payment-adjustment", "payment to deposit")
     withdrawal_types: tuple[str, ...] = ("payment-withdrawal", "payment-adjustment")
     bonus_types: tuple[str, ...] = ("affiliatewallettrans", "payment-batchadjuest")
-    # Upper bound on rows of a catalog-like table before it may be broadcast.
-    max_dimension_rows: int = 100_000
     # Upper bound on rows of a member-sized table before it may be broadcast;
     # larger ones take a shuffle join instead.
     max_broadcast_rows: int = 2_000_000

@@ -3,13 +3,12 @@
 A product's wallet key is its lower-cased name (some names keep their case,
 some legacy names carry an alias).  The ledger names wallets by key, the bet
 feed names game types, and the game map ties game types to keys.  These
-lookups are small, fixed-size tables: they are size-checked once and then
-broadcast, so resolving a bet or a ledger entry never shuffles fact data.
+lookups are small by nature, so Spark broadcasts them by their size and
+resolving a bet or a ledger entry does not shuffle fact data; larger ones work too.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,54 +70,37 @@ def game_product_map(
         .join(explicit.select("game_type"), "game_type", "left_anti")
     )
     keys = catalog.select("wallet_key", "product_id")
-    return explicit.unionByName(registered).join(F.broadcast(keys), "wallet_key", "left").select(
+    return explicit.unionByName(registered).join(keys, "wallet_key", "left").select(
         "game_type", "wallet_key", "product_id"
     )
 
 
 @dataclass
 class Catalog:
-    """Checked catalog lookups, ready to broadcast into fact-table plans."""
+    """Checked catalog lookups."""
 
     products: DataFrame  # product_id, name, wallet_key
     games: DataFrame  # game_type, wallet_key, product_id
-    owning_ids: tuple[int, ...]
+    owning: DataFrame  # product_id of every wallet-owning product
     rules: WalletRules
 
     @classmethod
     def build(
         cls, products: DataFrame, game_map: DataFrame, rules: WalletRules = DEFAULT_RULES
     ) -> Catalog:
-        bound = rules.max_dimension_rows
-        catalog = product_catalog(products, rules, check=False)
-        # Both lookups are small by nature; they are read once, at most
-        # ``bound`` rows each, and every rule the jobs depend on is checked on them.
-        rows = catalog.limit(bound + 1).collect()
-        if len(rows) > bound:
-            raise DataCheckError(f"the product catalog has more than {bound} rows")
-        keys = Counter(r.wallet_key for r in rows)
-        shared = [k for k, n in keys.items() if n > 1]
-        if shared:
-            raise DataCheckError(f"two catalog products share one wallet key: {shared[0]!r}")
-        listed = game_map.select("game_type", "wallet_key").distinct().limit(bound + 1).collect()
-        if len(listed) > bound:
-            raise DataCheckError(f"the game map has more than {bound} rows")
-        types = Counter(r.game_type for r in listed)
-        twice = [g for g, n in types.items() if n > 1]
-        if twice:
-            raise DataCheckError(f"a game type is listed under two wallet keys: {twice[0]!r}")
-        owning = sorted(r.product_id for r in rows if r.product_id not in rules.shared_sources)
-        if not owning:
+        catalog = product_catalog(products, rules)
+        games = game_product_map(game_map, catalog, rules)
+        owning = catalog.filter(~F.col("product_id").isin(*rules.shared_sources)).select("product_id")
+        if owning.isEmpty():
             raise DataCheckError("the catalog has no wallet-owning product")
-        games = game_product_map(F.broadcast(game_map), catalog, rules, check=False)
-        return cls(F.broadcast(catalog), F.broadcast(games), tuple(owning), rules)
+        return cls(catalog, games, owning, rules)
 
     def owner(self, product_id: str | Column = "product_id") -> Column:
         return wallet_owner(product_id, self.rules)
 
     def owning_products(self) -> Column:
-        """Array literal of wallet-owning product ids (catalog minus shared products)."""
-        return F.array(*[F.lit(p) for p in self.owning_ids])
+        """Wallet-owning product ids (catalog minus shared products) as one array, a scalar subquery."""
+        return self.owning.agg(F.sort_array(F.collect_list("product_id"))).scalar()
 
     def resolve_games(self, df: DataFrame, game_col: str = "game_type") -> DataFrame:
         """Add ``product_id`` of the wallet a game type's activity lands in (null if unresolved)."""

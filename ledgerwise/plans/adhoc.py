@@ -27,6 +27,7 @@ from ledgerwise.functions.ordering import with_position
 from ledgerwise.operators import activity, audit, polls, report
 from ledgerwise.plans.daily import PERIOD
 from ledgerwise.plans.jobs import WalletJobs
+from ledgerwise.sources.workspace import work_dir
 from ledgerwise.sources.tables import load_tables
 
 INSTANT = dt.datetime(2026, 3, 10)
@@ -136,6 +137,7 @@ def window_running_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_ascending(spark: SparkSession, folder: str) -> DataFrame:
     """Polls by update time, missing last, with their position."""
+    work_dir(spark)  # ranking keeps intermediate rows there
     t = load_tables(spark, folder)
     rows = t.wallet_polls.select("poll_id", "updated_at", "balance")
     ranked = with_position(rows, [F.col("updated_at").asc_nulls_last(), "poll_id", "balance"])
@@ -379,13 +381,15 @@ def fn_first_present(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fn_map_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each bet game type looked up in the inverted game map, with its key's list size."""
+    """Each bet game type looked up in the inverted game map, with its key's list size.
+
+    A game type listed under several keys takes the first of them by name.
+    """
     jobs = WalletJobs(spark, folder)
     gm = jobs.tables.game_map
     sizes = gm.groupBy("wallet_key").agg(F.count_distinct("game_type").cast("int").alias("key_game_count"))
-    inverted = F.broadcast(
-        gm.select(F.col("game_type").alias("_g"), "wallet_key").dropDuplicates().join(sizes, "wallet_key")
-    )
+    inverted = gm.groupBy(F.col("game_type").alias("_g")).agg(F.min("wallet_key").alias("wallet_key")).join(
+        sizes, "wallet_key")
     return (
         jobs.tables.bets.select("game_type").distinct()
         .join(inverted, F.col("game_type") == F.col("_g"), "left")

@@ -217,7 +217,7 @@ WHERE into_key IS NOT NULL OR out_key IS NOT NULL
 FN_MAP_LOOKUP_SQL = """
 SELECT b.game_type, g.wallet_key, CAST(s.n AS INTEGER) AS key_game_count
 FROM (SELECT DISTINCT game_type FROM bets) b
-LEFT JOIN (SELECT DISTINCT game_type, wallet_key FROM game_map) g USING (game_type)
+LEFT JOIN (SELECT game_type, min(wallet_key) AS wallet_key FROM game_map GROUP BY game_type) g USING (game_type)
 LEFT JOIN (SELECT wallet_key, count(DISTINCT game_type) AS n FROM game_map GROUP BY wallet_key) s USING (wallet_key)
 """
 

@@ -29,7 +29,7 @@ from ledgerwise.plans.wallets import (
 from ledgerwise.schemas import WALLET_POLLS
 from ledgerwise.sources.stores import (
     history_append,
-    overwrite_partitions,
+    overwrite_day,
     read_history,
     read_snapshot,
     read_snapshots,
@@ -177,7 +177,7 @@ class WalletJobs:
                        replace_day: bool = False) -> DataFrame:
         """Append the day's report to the history; return the history rows of that day."""
         history = history or self.history_path
-        history_append(self.discrepancy_report(day, snapshot), history, replace_day)
+        history_append(self.discrepancy_report(day, snapshot), history, day if replace_day else None)
         return read_history(self.spark, history).filter(F.col("business_date") == F.lit(day))
 
     def daily_close(self, day: dt.date, store: str | None = None) -> DataFrame:
@@ -190,5 +190,5 @@ class WalletJobs:
         snap = self.roll_forward(day, store)
         self.publish_report(day, snap)
         negative = newly_negative_wallets(snap).withColumn("business_date", F.lit(day))
-        overwrite_partitions(negative, self.audit_store, "business_date")
+        overwrite_day(negative, self.audit_store, day)
         return snap

@@ -16,11 +16,13 @@ from ledgerwise.schemas import LEDGER
 def csv_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV files (no index column), replacing ``path``.
 
-    Money keeps its two decimals and times their full precision.
+    Money keeps its two decimals, times their full precision and text its spaces.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )

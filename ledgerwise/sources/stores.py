@@ -61,6 +61,12 @@ def overwrite_partitions(
         remove_own_dir(spark, staging)
 
 
+def overwrite_day(df: DataFrame, path: str, day: dt.date) -> None:
+    """Replace the business day ``day`` of ``path`` by the rows of ``df``, also when there are none."""
+    rows = df.filter(F.col("business_date") == F.lit(day)).drop("business_date")
+    rows.write.mode("overwrite").parquet(f"{path}/business_date={day.isoformat()}")
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: T.StructType, partition_col: str
 ) -> DataFrame:
@@ -94,20 +100,23 @@ def read_snapshot(spark: SparkSession, store: str, day: dt.date) -> DataFrame:
 def history_append(
     report: DataFrame,
     history: str,
-    replace_day: bool = False,
+    replace_day: dt.date | None = None,
     columns: Sequence[str] = tuple(REPORT.fieldNames()),
 ) -> None:
     """Add report rows to the history partitioned by ``business_date``.
 
     Rows identical to ones already stored for the same day are dropped, so
     appending the same report twice changes nothing.  With ``replace_day``
-    the days in ``report`` hold only the new rows.  The history is created
+    that day holds only the new rows, or none if ``report`` has none.  The history is created
     when missing.  Only the affected days are rewritten, through a staging
     copy since they are also read.
     """
     spark = report.sparkSession
     report = report.select(*columns)
-    if replace_day or not path_exists(spark, history):
+    if replace_day:
+        overwrite_day(report.distinct(), history, replace_day)
+        return
+    if not path_exists(spark, history):
         overwrite_partitions(report.distinct(), history, "business_date", stage=False)
         return
     schema = T.StructType([report.schema[c] for c in columns])

@@ -277,3 +277,14 @@ def test_negative_wallet_audits_honour_exclusions_and_limits(spark):
     assert [r.member_id for r in audit.newly_negative_wallets(snap).collect()] == [4, 2, 1]
     assert [r.member_id for r in audit.newly_negative_wallets(snap, exclude=[12], k=1).collect()] == [2]
     assert [r.member_id for r in audit.negative_active_wallets(snap, exclude=[12]).collect()] == [2, 3, 1]
+
+
+def test_catalog_has_no_size_limit(spark):
+    from ledgerwise.operators.catalog import Catalog
+
+    products = spark.range(100, 100_200).select(
+        F.col("id").cast("int").alias("product_id"), F.concat(F.lit("Game"), "id").alias("name"))
+    game_map = spark.range(100, 100_200).select(
+        F.concat(F.lit("type"), "id").alias("game_type"), F.concat(F.lit("game"), "id").alias("wallet_key"))
+    catalog = Catalog.build(products, game_map)
+    assert catalog.games.filter("product_id IS NOT NULL").count() == 100_100

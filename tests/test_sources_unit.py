@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.schemas import BETS, CORRECTIONS
 from ledgerwise.sources.feather import feather_scan, feather_write
-from ledgerwise.sources.files import csv_export, csv_scan
+from ledgerwise.sources.files import csv_export, csv_scan, multi_file_scan
 from ledgerwise.sources.jdbc import time_slices
 from ledgerwise.sources.stores import history_append, read_history, read_snapshots, write_snapshot
 
@@ -111,6 +111,42 @@ def test_history_append_is_idempotent_and_can_replace_a_day(spark, tmp_path):
     assert read_history(spark, hist).count() == 3
     history_append(_report(spark, d10, [(1, "9")]), hist)
     assert read_history(spark, hist).filter(F.col("business_date") == d10).count() == 3
-    history_append(_report(spark, d10, [(1, "9")]), hist, replace_day=True)
+    history_append(_report(spark, d10, [(1, "9")]), hist, replace_day=d10)
     days = {(r.business_date, r.member_id) for r in read_history(spark, hist).collect()}
     assert days == {(d10, 1), (d11, 1)}
+
+
+def test_replacing_a_day_with_nothing_clears_it(spark, tmp_path):
+    hist = str(tmp_path / "h")
+    d10, d11 = dt.date(2026, 3, 10), dt.date(2026, 3, 11)
+    history_append(_report(spark, d10, [(1, "1")]), hist)
+    history_append(_report(spark, d11, [(1, "3")]), hist)
+    history_append(_report(spark, d10, []), hist, replace_day=d10)
+    assert [r.business_date for r in read_history(spark, hist).collect()] == [d11]
+
+
+def test_csv_export_keeps_spaces(spark, tmp_path):
+    rows = spark.createDataFrame([(" a ",)], "name string")
+    csv_export(rows, str(tmp_path / "c"))
+    assert csv_scan(spark, str(tmp_path / "c"), rows.schema).first().name == " a "
+
+
+def test_feather_column_missing_from_a_file_is_null(spark, tmp_path):
+    path = str(tmp_path / "f")
+    feather_write(spark.createDataFrame([(1, "x")], "a long, b string"), path)
+    wider = spark.createDataFrame([], "a long, c string, b string").schema
+    assert feather_scan(spark, path, wider).first().asDict() == {"a": 1, "c": None, "b": "x"}
+
+
+def test_multi_file_scan_fills_a_missing_column_and_skips_other_files(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, "n")], "entry_id long, note string").coalesce(1).write.parquet(f"{folder}/log_1")
+    spark.createDataFrame([(2,)], "entry_id long").coalesce(1).write.parquet(f"{folder}/log_2")
+    (tmp_path / "in").mkdir()
+    for k in (1, 2):
+        part = next((tmp_path / f"log_{k}").glob("part-*.parquet"))
+        (tmp_path / "in" / f"account_log_{k}.parquet").write_bytes(part.read_bytes())
+    (tmp_path / "in" / "readme.txt").write_text("not a table")
+    schema = spark.createDataFrame([], "entry_id long, note string").schema
+    found = multi_file_scan(spark, f"{folder}/in", "account_log", schema)
+    assert {tuple(r) for r in found.collect()} == {(1, "n"), (2, None)}
