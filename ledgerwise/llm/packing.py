@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.common import stored
-from ledgerwise.llm.tokens import WordCachedTokenizer
+from ledgerwise.llm.tokens import WordCachedTokenizer, text_slices
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, place long"
 
@@ -30,8 +30,8 @@ def _cut(tokenizer_path: str, max_tokens: int, end_id: int):
         tokenizer, task, place = WordCachedTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32)
         for batch in batches:
-            for first in range(0, batch.num_rows, 5000):
-                part = batch.slice(first, 5000)
+            for first, size in text_slices(batch.column("text")):
+                part = batch.slice(first, size)
                 rows = []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text")), strict=True):
                     ids = np.append(ids, end)

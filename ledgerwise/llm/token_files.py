@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm import range_coder
-from ledgerwise.llm.tokens import WordCachedTokenizer
+from ledgerwise.llm.tokens import WordCachedTokenizer, text_slices
 
 MAGIC = b"TKF1"
 FRAME_IDS = 1 << 16
@@ -87,18 +87,21 @@ def _write(tokenizer_path: str, end_id: int):
             return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in FRAMES.split(", ")])
 
         for batch in batches:
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text")), strict=True):
-                found = np.append(found, end)
-                docs[-1].append(doc_id)
-                ids[-1].append(found)
-                own += len(found)
-                held += len(found)
-                if own >= FRAME_IDS:
-                    docs.append([])
-                    ids.append([])
-                    own = 0
-                if held >= BATCH_IDS:
-                    yield flush()
+            for first, size in text_slices(batch.column("text")):
+                part_rows = batch.slice(first, size)
+                found_ids = tokenizer.encode(part_rows.column("text"))
+                for doc_id, found in zip(part_rows.column("doc_id").to_pylist(), found_ids, strict=True):
+                    found = np.append(found, end)
+                    docs[-1].append(doc_id)
+                    ids[-1].append(found)
+                    own += len(found)
+                    held += len(found)
+                    if own >= FRAME_IDS:
+                        docs.append([])
+                        ids.append([])
+                        own = 0
+                    if held >= BATCH_IDS:
+                        yield flush()
         if held:
             yield flush()
 

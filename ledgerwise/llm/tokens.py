@@ -10,6 +10,7 @@ white space go through the tokenizer whole.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,19 @@ _CLOSING = ".,;:!?*$%&#|"
 _START, _BREAK = "\x00", "\n"
 
 
+def text_slices(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, int]]:
+    """(first row, rows) of runs that hold at most ``most`` bytes, or one longer text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+    first = held = 0
+    for i, size in enumerate(sizes):
+        if held and held + size > most:
+            yield first, i - first
+            first, held = i, 0
+        held += size
+    if sizes:
+        yield first, len(sizes) - first
+
+
 class WordCachedTokenizer:
     """Encodes texts to the tokenizer's own ids, without added special tokens.
 
@@ -28,7 +42,7 @@ class WordCachedTokenizer:
     are ordinary text.
     """
 
-    def __init__(self, path: str, cached_words: int = 600_000):
+    def __init__(self, path: str, cached_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -92,8 +106,8 @@ class WordCachedTokenizer:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text; a null text has none."""
         out: list[np.ndarray] = []
-        for start in range(0, len(texts), 5000):
-            out += self._encode(pc.fill_null(texts.slice(start, 5000).cast(pa.large_string()), ""))
+        for first, rows in text_slices(texts):
+            out += self._encode(pc.fill_null(texts.slice(first, rows).cast(pa.large_string()), ""))
         return out
 
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -103,10 +117,11 @@ class WordCachedTokenizer:
         split = pc.split_pattern(marked, " ")
         words = split.flatten().dictionary_encode()
         index, bounds = words.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
-        found = self._words(words.dictionary.to_pylist())
+        distinct = words.dictionary.to_pylist()
+        found = self._words(distinct)
         unusual = np.fromiter((ids is None for ids in found), bool, len(found))[index]
         if self.space:
-            odd_start = np.fromiter((w[:1] == _START for w in words.dictionary.to_pylist()), bool, len(found))[index]
+            odd_start = np.fromiter((w[:1] == _START for w in distinct), bool, len(found))[index]
             odd_start[bounds[:-1]] = False
             unusual |= odd_start
         sizes = np.fromiter((len(ids or b"") // 4 for ids in found), np.int64, len(found))
