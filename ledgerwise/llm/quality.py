@@ -84,7 +84,7 @@ def _vote(good: Column, bad: Column) -> Column:
 
 def rules() -> dict[str, Column]:
     """Votes of every rule: 1 for good prose, -1 for junk, 0 to abstain."""
-    words, chars = F.col("n_words"), F.col("word_chars")
+    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     symbols, capitals = F.col("n_symbols") / words, F.col("n_capitals") / chars
     common, ends = F.col("n_function_words") / words, F.col("n_sentence_ends") / words
     long_enough = words >= 30

@@ -149,6 +149,8 @@ def decode(coded: list[bytes], counts: list[int]) -> list[np.ndarray]:
             rest, start = left[plain], model.start[plain]
             kind = (start <= rest[:, None]).sum(axis=1) - 1
             now[plain] = _FIRST[kind] + (rest - start[np.arange(len(plain)), kind]) // model.share[plain, kind]
+        # Only a damaged block leads beyond the ids; its checksum tells later.
+        np.clip(now, 0, 2**16 - 1, out=now)
         start, share = model.place(now)
         code[:n] -= unit * start
         width[:n] = unit * share
