@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _CLOSING = ".,;:!?*$%&#|"
+_AT_ONCE = 4000
 _START, _BREAK = "\x00", "\n"
 
 
-def text_slices(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def text_slices(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """(first row, rows) of runs that hold at most ``most`` bytes, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     first = held = 0
@@ -42,7 +43,7 @@ class WordCachedTokenizer:
     are ordinary text.
     """
 
-    def __init__(self, path: str, cached_words: int = 300_000):
+    def __init__(self, path: str, cached_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -66,8 +67,11 @@ class WordCachedTokenizer:
         if len(self.stems) > self.cached_words:
             self.stems.clear()
         stems = [stem for stem in stems if stem not in self.stems]
-        if not stems:
-            return
+        # The tokenizer's results take far more memory than the ids.
+        for first in range(0, len(stems), _AT_ONCE):
+            self._encode_stems(stems[first : first + _AT_ONCE])
+
+    def _encode_stems(self, stems: list[str]) -> None:
         text = self.space + " ".join(stems)
         ids = np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         edges = np.flatnonzero(self.edge[ids])
