@@ -162,7 +162,7 @@ def pack(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     before = counts.select("task", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("task", "length").orderBy("place")
     ranked = (
-        pieces.withColumn("__within", F.row_number().over(within) - 1).join(before, ["task", "length"])
+        pieces.select("task", "place", "length").withColumn("__within", F.row_number().over(within) - 1).join(before, ["task", "length"])
         .withColumn("__rank", F.col("before") + F.col("__within"))
     )
     # Slots of one length as sorted arrays: a piece finds its range without a range join.
@@ -170,7 +170,8 @@ def pack(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("first", "last", "sequence", "offset"))).alias("__slots"))
     placed = ranked.join(table, "length").withColumn(
         "__slot", F.filter("__slots", lambda s: F.col("__rank").between(s["first"], s["last"]))[0])
-    return placed.select(
-        *[c for c in pieces.columns if c not in ("task", "place")],
-        (F.col("__slot.sequence") + F.col("__rank") - F.col("__slot.first")).alias("sequence_id"),
+    # The ids move once, for this join.
+    places = placed.select(
+        "task", "place", (F.col("__slot.sequence") + F.col("__rank") - F.col("__slot.first")).alias("sequence_id"),
         F.col("__slot.offset").cast("long").alias("offset"))
+    return pieces.join(places, ["task", "place"]).drop("task", "place")
