@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import stored
+from ledgerwise.llm.common import freeing_memory, stored
 from ledgerwise.llm.components import connected_components
 
 BANDS = 32
@@ -68,8 +68,9 @@ def _band_keys(low: np.ndarray) -> np.ndarray:
 
 
 def _signatures(size: int):
+    @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             counts, sets, signatures, bands = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_hashes(text.as_py(), size)
@@ -93,6 +94,7 @@ def _signatures(size: int):
 
 
 def _full_sets(size: int):
+    @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):

@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import stored
+from ledgerwise.llm.common import freeing_memory, stored
 from ledgerwise.llm.tokens import WordCachedTokenizer, text_slices
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, place long"
 
 
 def _cut(tokenizer_path: str, max_tokens: int, end_id: int):
+    @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import row_key, stored
+from ledgerwise.llm.common import freeing_memory, row_key, stored
 
 PIECE = 128  # bytes of an anchor
 _SLICE = 1 << 22
@@ -80,6 +80,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def _anchor_hashes(length: int):
+    @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _slices(batch):
@@ -97,6 +98,7 @@ _CONTEXTS = "row_1 long, row_2 long, anchor long, place long, near int, far int,
 
 def _contexts(length: int):
     """Text around the repeated anchors; ``near`` and ``far`` are how long before them windows start."""
+    @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column("anchors").to_pylist()
@@ -158,6 +160,7 @@ def shared_windows(anchor: np.ndarray, suffix: list[bytes], before: list[bytes],
 
 
 def _find(length: int):
+    @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
 

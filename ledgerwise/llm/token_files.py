@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm import range_coder
+from ledgerwise.llm.common import freeing_memory
 from ledgerwise.llm.tokens import WordCachedTokenizer, text_slices
 
 MAGIC = b"TKF1"
@@ -64,6 +65,7 @@ def unpack_frames(payloads: list[bytes]) -> list[np.ndarray]:
 
 
 def _write(tokenizer_path: str, end_id: int):
+    @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -118,6 +120,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     ordered.mapInArrow(_write(tokenizer_path, end_id), FRAMES).write.option("compression", "none").parquet(path)
 
 
+@freeing_memory
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = np.cumsum(batch.column("n_ids").to_numpy())
