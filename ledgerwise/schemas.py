@@ -72,6 +72,7 @@ INPUTS: dict[str, T.StructType] = {
     "game_map": GAME_MAP,
     "members": MEMBERS,
     "wallet_polls": WALLET_POLLS,
+    "wallet_repolls": WALLET_POLLS,
     "corrections": CORRECTIONS,
     "ledger": LEDGER,
     "bets": BETS,

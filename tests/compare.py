@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "products", "game_map", "members", "wallet_polls", "corrections",
+    "products", "game_map", "members", "wallet_polls", "wallet_repolls", "corrections",
     "ledger", "bets", "provider_bets", "daily_summary",
 ]
 
