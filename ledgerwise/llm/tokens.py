@@ -35,6 +35,31 @@ def text_slices(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int
         yield first, len(sizes) - first
 
 
+def _without_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words of letters without the closing marks behind them, and those marks; other words stay whole."""
+    stems = pc.utf8_rtrim(words, characters=_CLOSING)
+    stems = pc.if_else(pc.utf8_is_alpha(stems), stems, words)
+    cut = np.flatnonzero(pc.not_equal(pc.binary_length(stems), pc.binary_length(words)).to_numpy(zero_copy_only=False))
+    marks = np.full(len(words), "", object)
+    ends = pc.extract_regex(words.take(pa.array(cut)), f"(?P<mark>[{_CLOSING}]+)$").field("mark")
+    marks[cut] = ends.to_numpy(zero_copy_only=False)
+    return stems, pa.array(marks, pa.large_string())
+
+
+def _spread(pool: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of ``pool`` named by ``index``, one after another, and where each ends."""
+    own = sizes[index]
+    ends = np.cumsum(own)
+    shift = (np.cumsum(sizes) - sizes)[index] - ends + own
+    return pool[np.arange(ends[-1]) + np.repeat(shift, own)], ends
+
+
+def _gathered(entries: list[bytes], index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the entries named by ``index``, one after another, and how many each has."""
+    sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
+    return _spread(np.frombuffer(b"".join(entries), np.uint32), sizes, index)[0], sizes[index]
+
+
 class WordCachedTokenizer:
     """Encodes texts to the tokenizer's own ids, without added special tokens.
 
@@ -55,57 +80,59 @@ class WordCachedTokenizer:
         for piece, number in vocabulary.items():
             self.edge[number] = piece.startswith("Ġ") if self.space else piece.endswith("</w>")
         self.cached_words = cached_words
-        self.stems: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
+        # Words used lately, and those before them; the older half goes first.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> np.ndarray:
         """Ids of a text straight from the tokenizer."""
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _learn(self, stems: list[str]) -> None:
+    def _encode_stems(self, stems: list[str]) -> dict[str, bytes]:
         """Encode many words of letters at once and cut the ids at the words' edges."""
-        if len(self.stems) > self.cached_words:
-            self.stems.clear()
-        stems = [stem for stem in stems if stem not in self.stems]
-        # The tokenizer's results take far more memory than the ids.
-        for first in range(0, len(stems), _AT_ONCE):
-            self._encode_stems(stems[first : first + _AT_ONCE])
-
-    def _encode_stems(self, stems: list[str]) -> None:
         text = self.space + " ".join(stems)
         ids = np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         edges = np.flatnonzero(self.edge[ids])
         if len(edges) != len(stems):
-            self.stems.update((stem, self.whole(self.space + stem).tobytes()) for stem in stems)
-            return
+            return {stem: self.whole(self.space + stem).tobytes() for stem in stems}
         cuts = ((np.append(edges, len(ids)) if self.space else np.append(0, edges + 1)) * 4).tolist()
         data = ids.tobytes()
-        self.stems.update((stem, data[a:b]) for stem, a, b in zip(stems, cuts, cuts[1:], strict=False))
+        return {stem: data[a:b] for stem, a, b in zip(stems, cuts, cuts[1:], strict=False)}
+
+    def _other(self, word: str) -> bytes | None:
+        """Ids of a word that is not only letters; None if it holds white space or is empty."""
+        marker = word[:1] if self.space and word[:1] in (_START, _BREAK) else ""
+        body = word[len(marker) :]
+        if not body and not self.space:
+            return b""
+        if body.split() != [body]:
+            # Python also takes U+001C to U+001F for white space; the tokenizer may not.
+            return None
+        if marker:
+            return (self.newline.tobytes() if marker == _BREAK else b"") + self.whole(body).tobytes()
+        return self.whole(self.space + body).tobytes()
+
+    def _learn(self, words: list[str]) -> dict[str, bytes | None]:
+        """Ids of words that are not cached."""
+        stems = [word for word in words if word.isalpha()]
+        found: dict[str, bytes | None] = {word: self._other(word) for word in words if not word.isalpha()}
+        # The tokenizer's results take far more memory than the ids.
+        for first in range(0, len(stems), _AT_ONCE):
+            found |= self._encode_stems(stems[first : first + _AT_ONCE])
+        return found
 
     def _words(self, words: list[str]) -> list[bytes | None]:
-        """Ids of distinct words, each with its marker; None if the word holds white space or is empty."""
-        stems = [word.rstrip(_CLOSING) for word in words]
-        plain = [stem for stem in stems if stem.isalpha()]
-        self._learn(list(dict.fromkeys(plain)))
-        out: list[bytes | None] = []
-        for word, stem in zip(words, stems, strict=True):
-            known = self.stems.get(stem) if stem.isalpha() else None
-            if known is not None:
-                mark = word[len(stem) :]
-                if mark not in self.marks:
-                    self.marks[mark] = self.whole(mark).tobytes()
-                out.append(known + self.marks[mark])
-                continue
-            marker = word[:1] if self.space and word[:1] in (_START, _BREAK) else ""
-            body = word[len(marker) :]
-            if body.split() != [body]:
-                # Python also takes U+001C to U+001F for white space; the tokenizer may not.
-                out.append(None)
-            elif marker:
-                out.append((self.newline.tobytes() if marker == _BREAK else b"") + self.whole(body).tobytes())
-            else:
-                out.append(self.whole(self.space + body).tobytes())
-        return out
+        """Ids of distinct words; None if the word holds white space or is empty."""
+        if len(self.recent) > self.cached_words // 2:
+            self.older, self.recent = self.recent, {}
+        found = list(map(self.recent.get, words))
+        missing = [word for word, ids in zip(words, found, strict=True) if ids is None]
+        if not missing:
+            return found
+        again = {word: ids for word in missing if (ids := self.older.get(word)) is not None}
+        learnt = self._learn([word for word in missing if word not in again]) | again
+        self.recent.update((word, ids) for word, ids in learnt.items() if ids is not None)
+        return [learnt[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text; a null text has none."""
@@ -121,18 +148,23 @@ class WordCachedTokenizer:
         split = pc.split_pattern(marked, " ")
         words = split.flatten().dictionary_encode()
         index, bounds = words.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
-        distinct = words.dictionary.to_pylist()
-        found = self._words(distinct)
-        unusual = np.fromiter((ids is None for ids in found), bool, len(found))[index]
+        stems, marks = _without_marks(words.dictionary)
+        stems, marks = stems.dictionary_encode(), marks.dictionary_encode()
+        found = self._words(stems.dictionary.to_pylist())
+        unusual = np.zeros(len(index), bool)
+        if None in found:
+            unusual = np.fromiter((ids is None for ids in found), bool, len(found))[stems.indices.to_numpy()][index]
+            found = [ids or b"" for ids in found]
         if self.space:
-            odd_start = np.fromiter((w[:1] == _START for w in distinct), bool, len(found))[index]
+            odd_start = pc.starts_with(words.dictionary, _START).to_numpy(zero_copy_only=False)[index]
             odd_start[bounds[:-1]] = False
             unusual |= odd_start
-        sizes = np.fromiter((len(ids or b"") // 4 for ids in found), np.int64, len(found))
-        pool = np.frombuffer(b"".join(ids or b"" for ids in found), np.uint32)
-        own = sizes[index]
-        ends = np.cumsum(own)
-        ids = pool[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[index] - ends + own, own)]
+        closing = [self.whole(mark).tobytes() for mark in marks.dictionary.to_pylist()]
+        # The ids of the distinct words, one after another, and from there those of the texts.
+        both = np.stack([stems.indices.to_numpy(), marks.indices.to_numpy() + len(found)], axis=1).ravel()
+        pool, sizes = _gathered(found + closing, both)
+        sizes = sizes.reshape(-1, 2).sum(axis=1)
+        ids, ends = _spread(pool, sizes, index)
         cuts = np.append(0, ends)[bounds]
         fallback = np.logical_or.reduceat(unusual, bounds[:-1])
         return [
