@@ -25,6 +25,9 @@ BANDS = 32
 ROWS = 5
 # Buckets of up to this many members are compared pair by pair.
 SMALL_BUCKET = 16
+# In larger ones, members next to each other meet, once sorted by each of so many other bands.
+# Of two documents at the threshold, 998 in 1,000 pairs stand side by side somewhere if no third is between.
+SORTINGS = 4
 
 _RNG = np.random.default_rng(20)
 _A = _RNG.integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -146,9 +149,9 @@ def _across_groups(slots: DataFrame, classes: DataFrame, groups: DataFrame, step
     """Candidate pairs (a, b) that share a bucket and are not connected yet.
 
     Small buckets are compared completely, in the first step.  In larger ones every
-    member meets two others: a centre that changes with the step and the bucket, and
-    its neighbour when the bucket is sorted by the next band, where the most alike
-    stand side by side.  The pairs stay in proportion to the members.
+    member meets a centre that changes with the step and the bucket, and its neighbours
+    when the bucket is sorted by each of the next bands, where the most alike stand
+    side by side.  The pairs stay in proportion to the members.
     """
     grouped = slots.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
@@ -157,18 +160,20 @@ def _across_groups(slots: DataFrame, classes: DataFrame, groups: DataFrame, step
         .where("low != high").select("bucket")
     )
     left = stored(grouped.join(mixed, "bucket"), "open-members")
-    place = F.array_position("bands", F.col("bucket")).cast("int") % BANDS
+    place = F.array_position("bands", F.col("bucket")).cast("int")
+    bands = [F.get("bands", (place + i) % BANDS).alias(f"band_{i}") for i in range(SORTINGS)]
     wide = (
         left.where(F.col("members") > SMALL_BUCKET).join(classes.select("rep", "bands"), "rep")
-        .select("bucket", "component", F.col("rep").alias("a"), F.get("bands", place).alias("next"))
+        .select("bucket", "component", F.col("rep").alias("a"), *bands)
     )
     order = Window.partitionBy("bucket")
     me = F.struct("component", F.col("a").alias("b"))
-    met = wide.select(
-        "component", "a", F.lag(me).over(order.orderBy("next", "a")).alias("neighbour"),
-        F.first(me).over(order.orderBy(F.xxhash64(F.lit(step), "bucket", "a"))).alias("centre"),
-    ).select("component", "a", F.explode(F.array("neighbour", "centre")).alias("other"))
-    pairs = met.where("component != other.component").select("a", "other.b")
+    neighbours = [F.lag(me).over(order.orderBy(f"band_{i}", "a")) for i in range(SORTINGS)]
+    centre = F.first(me).over(order.orderBy(F.xxhash64(F.lit(step), "bucket", "a")))
+    met = wide.select("component", "a", F.array(centre, *neighbours).alias("others"))
+    # Most are connected already and make no rows.
+    unlinked = F.array_distinct(F.filter("others", lambda other: other["component"] != F.col("component")))
+    pairs = met.select("a", F.explode(unlinked).alias("other")).select("a", "other.b")
     if step:
         return pairs
     small = left.where(F.col("members") <= SMALL_BUCKET)
