@@ -3,8 +3,9 @@
 Documents are compared by their sets of word shingles.  Equal sets are merged into
 one class first, so thousands of copies cost as much as one text.  Classes that
 agree on a band of minima meet in a bucket, where each is compared with the most
-central member only; buckets that still hold several groups after that are
-compared further until no new link is found.  Signatures sort out most false candidates, the full
+central member only.  What is still in different groups after that meets again:
+pair by pair in small buckets, by the rarest shingles in large ones, which no pair
+at the threshold can miss.  Signatures sort out most false candidates, the full
 sets decide every link.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.common import freeing_memory, stored
@@ -25,9 +26,8 @@ BANDS = 32
 ROWS = 5
 # Buckets of up to this many members are compared pair by pair.
 SMALL_BUCKET = 16
-# In larger ones, members next to each other meet, once sorted by each of so many other bands.
-# Of two documents at the threshold, 998 in 1,000 pairs stand side by side somewhere if no third is between.
-SORTINGS = 4
+# Shingles are counted in so many slots; those that share one count as equally frequent.
+SLOTS = 1 << 20
 
 _RNG = np.random.default_rng(20)
 _A = _RNG.integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -145,13 +145,78 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int,
     )
 
 
-def _across_groups(slots: DataFrame, classes: DataFrame, groups: DataFrame, step: int) -> DataFrame:
+def _slot_counts(size: int):
+    @freeing_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                # A set may hold several shingles of one slot.
+                np.add.at(counts, shingle_hashes(text.as_py(), size) % np.uint64(SLOTS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], ["slot", "times"])
+
+    return run
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of a set and their places, as many as a set that overlaps by ``percent`` can't all lack.
+
+    Shingles that no other set holds are left out, but keep their places.
+    """
+    times = counts[shingles % np.uint64(SLOTS)]
+    order = np.lexsort((shingles, times))[: len(shingles) + 1 - -(-percent * len(shingles) // 100)]
+    places = np.flatnonzero(times[order] > 1)
+    return shingles[order[places]], places
+
+
+def _rare_shingles(size: int, percent: int, counts: np.ndarray):
+    @freeing_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
+            sets = [shingle_hashes(text.as_py(), size) for text in batch.column("text")]
+            found = [rarest(s, counts, percent) for s in sets]
+            row = np.repeat(np.arange(len(sets)), [len(places) for _, places in found])
+            sizes = np.array([len(s) for s in sets], np.int64)
+            shingle, place = (np.concatenate([np.zeros(0, kind), *column]) for kind, column in
+                              zip((np.uint64, np.int64), zip(*found, strict=True), strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), batch.column("component").take(pa.array(row)),
+                 pa.array(shingle.view(np.int64)), pa.array(sizes[row] - place), pa.array(sizes[row])],
+                ["doc_id", "component", "shingle", "rest", "size"])
+
+    return run
+
+
+def _sharing_rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components, among them all that overlap by ``percent`` or more.
+
+    In one order of all shingles, from rare to frequent, two such sets share one of
+    their first, and enough shingles follow it in both.
+    """
+    counts = np.zeros(SLOTS, np.int64)
+    found = texts.mapInArrow(_slot_counts(size), "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times"))
+    # At most a row for each slot, whatever the corpus.
+    table = found.where("times > 1").toArrow()
+    counts[table.column("slot").to_numpy()] = table.column("times").to_numpy()
+    rare = stored(
+        texts.mapInArrow(_rare_shingles(size, percent, counts),
+                         "doc_id long, component long, shingle long, rest long, size long"),
+        "rare-shingles",
+    )
+    other = rare.toDF("b", "component_b", "shingle", "rest_b", "size_b")
+    enough = F.least("rest", "rest_b") * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent
+    return (
+        rare.withColumnRenamed("doc_id", "a").join(other, "shingle")
+        .where((F.col("component") < F.col("component_b")) & enough).select("a", "b")
+    )
+
+
+def _across_groups(slots: DataFrame, docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Candidate pairs (a, b) that share a bucket and are not connected yet.
 
-    Small buckets are compared completely, in the first step.  In larger ones every
-    member meets a centre that changes with the step and the bucket, and its neighbours
-    when the bucket is sorted by each of the next bands, where the most alike stand
-    side by side.  The pairs stay in proportion to the members.
+    Small buckets are compared completely.  Members of larger ones meet if they share
+    a rare shingle, so that the pairs do not grow with the square of a bucket.
     """
     grouped = slots.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
@@ -160,26 +225,12 @@ def _across_groups(slots: DataFrame, classes: DataFrame, groups: DataFrame, step
         .where("low != high").select("bucket")
     )
     left = stored(grouped.join(mixed, "bucket"), "open-members")
-    place = F.array_position("bands", F.col("bucket")).cast("int")
-    bands = [F.get("bands", (place + i) % BANDS).alias(f"band_{i}") for i in range(SORTINGS)]
-    wide = (
-        left.where(F.col("members") > SMALL_BUCKET).join(classes.select("rep", "bands"), "rep")
-        .select("bucket", "component", F.col("rep").alias("a"), *bands)
-    )
-    order = Window.partitionBy("bucket")
-    me = F.struct("component", F.col("a").alias("b"))
-    neighbours = [F.lag(me).over(order.orderBy(f"band_{i}", "a")) for i in range(SORTINGS)]
-    centre = F.first(me).over(order.orderBy(F.xxhash64(F.lit(step), "bucket", "a")))
-    met = wide.select("component", "a", F.array(centre, *neighbours).alias("others"))
-    # Most are connected already and make no rows.
-    unlinked = F.array_distinct(F.filter("others", lambda other: other["component"] != F.col("component")))
-    pairs = met.select("a", F.explode(unlinked).alias("other")).select("a", "other.b")
-    if step:
-        return pairs
     small = left.where(F.col("members") <= SMALL_BUCKET)
     other = small.select(F.col("rep").alias("b"), F.col("component").alias("component_b"), "bucket")
     every = small.withColumnRenamed("rep", "a").join(other, "bucket").where("component < component_b").select("a", "b")
-    return pairs.unionAll(every)
+    large = left.where(F.col("members") > SMALL_BUCKET).select(F.col("rep").alias("doc_id"), "component").distinct()
+    texts = stored(docs.join(large, "doc_id"), "open-texts")
+    return every.unionAll(_sharing_rare_shingles(texts, size, percent))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -222,13 +273,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                    "star-links")
     groups = connected_components(stars, "a", "b")
 
-    confirmed, step = stars, 0
-    while True:
-        fresh = stored(links(_across_groups(slots, classes, groups, step)), "further-links")
-        if fresh.isEmpty():
-            break
-        confirmed, step = confirmed.unionAll(fresh), step + 1
-        groups = connected_components(confirmed, "a", "b")
+    further = stored(links(_across_groups(slots, docs, groups, shingle_words, percent)), "further-links")
+    groups = connected_components(stars.unionAll(further), "a", "b")
 
     by_set = classes.select("set_id", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component"))

@@ -60,6 +60,18 @@ def test_near_duplicates(docs, rows):
     assert {r.doc_id for r in left.collect()} == {i for i, (_, c) in found.items() if i == c}
 
 
+def test_near_duplicates_among_many_alike(spark):
+    # Made-up form pages: two are filled in at each place, and only those two are close enough.
+    form, places = [f"field{i}" for i in range(1000)], range(4, 892, 3)
+    filled = [[f"value{copy}x{at}x{i}" for i in range(104)] for copy in (0, 1) for at in places]
+    pages = [" ".join(form[:at] + own + form[at + 104 :]) for at, own in zip([*places, *places], filled, strict=True)]
+    first, second, other = (brute.shingles(pages[i], 5) for i in (0, len(places), 1))
+    assert len(first & second) >= 0.8 * len(first | second) and len(first & other) < 0.8 * len(first | other)
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dup.near_duplicates(docs).collect()}
+    assert found == {i: i % len(places) for i in range(len(pages))}
+
+
 def test_text_statistics(docs, rows):
     found = {r.doc_id: tuple(r)[1:6] for r in quality.rate_documents(docs).collect()}
     assert found == {r[0]: brute.text_statistics(r[1]) for r in rows}
