@@ -6,6 +6,8 @@ windows pick equal anchors at the same place.  Only anchors that occur twice go
 Their suffixes, and what stands before them, are sorted by Spark across the cluster.
 Common-prefix lengths of sorted neighbours are then computed once, and tell for
 every window at once which others share it, without comparing text again.
+Anchors that stand in very many places do not fit one task: what surrounds them is
+merged where it is equal, and its windows are counted by their hashes.
 """
 
 from __future__ import annotations
@@ -14,12 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.common import freeing_memory, row_key, stored
 
 PIECE = 128  # bytes of an anchor
+MANY = 1000  # places of an anchor that are compared in one task
 _SLICE = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(2**24 - 1)
@@ -96,12 +100,12 @@ def _anchor_hashes(length: int):
 _CONTEXTS = "row_1 long, row_2 long, anchor long, place long, near int, far int, suffix binary, before binary"
 
 
-def _contexts(length: int):
-    """Text around the repeated anchors; ``near`` and ``far`` are how long before them windows start."""
+def _contexts(length: int, wanted_anchors: str):
+    """Text around the anchors in a column; ``near`` and ``far`` are how long before them windows start."""
     @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column("anchors").to_pylist()
+            wanted = batch.column(wanted_anchors).to_pylist()
             for first, texts in _slices(batch):
                 *found, hashed = anchors(texts, length)
                 rows = zip(*(c.tolist() for c in found), hashed.view(np.int64).tolist(), strict=True)
@@ -192,6 +196,53 @@ def _find(length: int):
     return run
 
 
+def _window_hashes(length: int):
+    @freeing_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
+            near, far = (batch.column(c).to_numpy() for c in ("near", "far"))
+            texts = [b[::-1] + s for b, s in zip(*(batch.column(c).to_pylist() for c in ("before", "suffix")), strict=True)]
+            # The first window starts furthest before the anchor.
+            hashes = [xxhash.xxh3_128_digest(t[i : i + length]) for t in texts for i in range(len(t) - length + 1)]
+            at = pa.array(np.repeat(np.arange(len(texts)), far - near + 1))
+            distance = np.concatenate([np.arange(f, n - 1, -1) for n, f in zip(near, far, strict=True)])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(at) for c in ("text_1", "text_2", "times")), pa.array(distance, pa.int32()),
+                 pa.array(hashes, pa.binary())], ["text_1", "text_2", "times", "distance", "window"])
+
+    return run
+
+
+def _spans_at_frequent_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of anchors with any number of places: (row_1, row_2, start, stop)."""
+    text_1, text_2 = row_key("near", "far", "suffix", "before")
+    contexts = stored(
+        texts.where(F.size("frequent") > 0).mapInArrow(_contexts(length, "frequent"), _CONTEXTS)
+        .withColumns({"text_1": text_1, "text_2": text_2}),
+        "frequent-contexts",
+    )
+    key = ["text_1", "text_2"]
+    merged = contexts.groupBy(*key).agg(
+        F.count("*").alias("times"), *[F.first(c).alias(c) for c in ("near", "far", "suffix", "before")])
+    windows = stored(
+        merged.mapInArrow(_window_hashes(length), "text_1 long, text_2 long, times long, distance int, window binary"),
+        "frequent-windows",
+    )
+    again = stored(
+        windows.groupBy("window").agg(F.sum("times").alias("times")).where("times > 1").select("window"),
+        "repeated-windows",
+    )
+    # Distances that follow each other differ from their rank by the same number.
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("distance"))
+    runs = stored(
+        windows.join(again, "window").withColumn("run", F.col("distance") - rank).groupBy(*key, "run")
+        .agg(F.min("distance").alias("low"), F.max("distance").alias("high")),
+        "frequent-runs",
+    )
+    return contexts.select("row_1", "row_2", "place", *key).join(runs, key).select(
+        "row_1", "row_2", (F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + length).alias("stop"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, spans = [], []
@@ -225,12 +276,16 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         F.octet_length("text") >= length)
     key = ["row_1", "row_2"]
     found = stored(rows.mapInArrow(_anchor_hashes(length), "row_1 long, row_2 long, anchor long"), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    wanted = found.join(again, "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
+    # Stored, so that Spark can split the join where an anchor has many rows.
+    again = stored(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated-anchors")
+    wanted = found.join(again, "anchor").groupBy(*key).agg(
+        F.collect_set(F.when(F.col("times") <= MANY, F.col("anchor"))).alias("anchors"),
+        F.collect_set(F.when(F.col("times") > MANY, F.col("anchor"))).alias("frequent"))
     texts = stored(rows.join(wanted, key), "texts-with-repeats")
-    contexts = texts.mapInArrow(_contexts(length), _CONTEXTS)
+    contexts = texts.where(F.size("anchors") > 0).mapInArrow(_contexts(length, "anchors"), _CONTEXTS)
     ordered = contexts.repartition("anchor").sortWithinPartitions("anchor", "suffix")
     spans = ordered.mapInArrow(_find(length), "row_1 long, row_2 long, start long, stop long")
+    spans = spans.unionAll(_spans_at_frequent_anchors(texts, length))
     spans = spans.distinct().groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found"))
     return texts.select(*key, "bytes").join(spans, key).mapInArrow(
         _cut, "row_1 long, row_2 long, kept binary, spans array<struct<start: long, stop: long>>")

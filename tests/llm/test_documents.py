@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -92,6 +93,23 @@ def test_repeated_passages(docs, rows):
     assert {r.doc_id: (len(r.spans), bytes(r.kept)) for r in found} == {i: v[2:] for i, v in expected.items() if v[1]}
 
 
+def test_no_task_compares_all_places_of_a_frequent_anchor(docs, rows, monkeypatch):
+    find = repeats._find
+
+    def checked(length):
+        def run(batches):
+            batches = list(batches)
+            places = Counter(a for b in batches for a in b.column("anchor").to_pylist())
+            assert max(places.values(), default=0) <= 3
+            yield from find(length)(iter(batches))
+
+        return run
+
+    monkeypatch.setattr(repeats, "MANY", 3, raising=False)
+    monkeypatch.setattr(repeats, "_find", checked)
+    test_repeated_passages(docs, rows)
+
+
 def test_mixture_reaches_its_weights_and_repeats_itself(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("some text").alias("text"),
