@@ -73,6 +73,18 @@ def test_near_duplicates_among_many_alike(spark):
     assert found == {i: i % len(places) for i in range(len(pages))}
 
 
+def test_near_duplicates_sort_no_bucket_in_one_task(docs, monkeypatch):
+    plans, stored = [], near_dup.stored
+
+    def noted(df, *rest):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, *rest)
+
+    monkeypatch.setattr(near_dup, "stored", noted)
+    near_dup.near_duplicates(docs, 4, 80)
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_text_statistics(docs, rows):
     found = {r.doc_id: tuple(r)[1:6] for r in quality.rate_documents(docs).collect()}
     assert found == {r[0]: brute.text_statistics(r[1]) for r in rows}
