@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import close_vectors, line_dedup, mixing, near_dup, packing, quality, repeats, token_files, url_filter
+from ledgerwise.llm import (
+    close_vectors, collocations, line_dedup, mixing, near_dup, packing, quality, ranking, repeats, token_files, url_filter,
+    whitening,
+)
 from ledgerwise.llm.common import read_table, row_key
 from ledgerwise.sources.workspace import fresh_dir
 
@@ -79,3 +82,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return whole.join(cut, ["row_1", "row_2"], "left").select(
         "doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), F.coalesce("removed", F.lit(0)).alias("n_removed"),
         F.coalesce("spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("left", "whole").alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 strongest components, scaled to equal variance: a row for each."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"), most=16)
+    entries = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "entry")
+    return found.select("vec_id", "n", "deviation", "identity_error", entries).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "entry.whitened", "entry.explained", "identity_error")
+
+
+def ranked_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from which labelled documents are better."""
+    return ranking.rank_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), threshold=0.3)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that hold together best, for every language."""
+    return collocations.collocations(read_table(spark, folder, "documents"), most_words=3, least=10, percent=50, top=2000)

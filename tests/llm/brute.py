@@ -103,3 +103,35 @@ def close_vectors(rows: list[tuple], least: float) -> dict:
     degree = Counter(n for link in links for n in link)
     component = smallest_reachable([r[0] for r in rows], links)
     return {i: (degree[i], component[i]) for i, _, _ in rows}
+
+
+def phrases(texts: list[tuple], most_words: int) -> Counter:
+    """(lang, phrase) -> occurrences, with all words under the empty phrase."""
+    found = Counter()
+    for text, lang in texts:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            if words:
+                found[lang or "und", ""] += len(words)
+            for size in range(1, most_words + 1):
+                found.update((lang or "und", " ".join(words[i : i + size])) for i in range(len(words) - size + 1))
+    return found
+
+
+def collocations(texts: list[tuple], most_words: int, least: int, percent: int, top: int) -> list[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score), ordered."""
+    count = phrases(texts, most_words)
+    chosen = {(lang, p): a for (lang, p), a in count.items() if a >= least and " " in p}
+    rows = []
+    for (lang, phrase), a in chosen.items():
+        if any(o == lang and len(p) > len(phrase) and f" {phrase} " in f" {p} " and 100 * b >= percent * a for (o, p), b in chosen.items()):
+            continue
+        words = phrase.split(" ")
+        cuts = [(count[lang, " ".join(words[:k])], count[lang, " ".join(words[k:])]) for k in range(1, len(words))]
+        score, _, left, right = min((1_000_000 * a * a // (x * y), k, x, y) for k, (x, y) in enumerate(cuts))
+        rows.append((lang, -score, -a, phrase.encode(), left, right))
+    out = []
+    for lang in sorted({r[0] for r in rows}):
+        best = sorted(r for r in rows if r[0] == lang)[:top]
+        out += [(lang, k, p.decode(), -a, x, y, count[lang, ""], -s) for k, (_, s, a, p, x, y) in enumerate(best, 1)]
+    return out
