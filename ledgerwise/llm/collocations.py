@@ -6,21 +6,24 @@ fall into equal chunks wherever they stand, so a dictionary of distinct chunks w
 frequencies holds the whole corpus, and phrases are counted inside it, once for each
 distinct chunk and times its frequency.  A phrase belongs to the chunk that it starts in.
 
-Longer phrases are only counted where both shorter ones inside them are frequent.  Tasks
-learn which are from a bit field of fixed size, which may let rare ones through but never
-holds a frequent one back.
+Few phrases are frequent, so words, pairs and longer phrases are first counted by hash,
+each only where both shorter phrases inside it are frequent.  Tasks learn which are from a
+bit field of fixed size, which may let rare ones through but never holds a frequent one
+back.  What passes is then counted by its text, exactly.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,48 +31,49 @@ from ledgerwise.llm.common import UPPER, freeing_memory, stored
 
 #: Marks and line ends that no phrase goes across.
 BREAKS = ".,;:!?\n\x0b\f\r"
-_END = b"\n"
-_PLAIN = bytes.maketrans((UPPER + BREAKS + "\t").encode(), UPPER.lower().encode() + _END * len(BREAKS) + b" ")
-_TOKEN = re.compile(rb"\n|[^\n ]+")
+_BREAK = b"\xff"  # stands for any of them, as no text holds this byte
+_PLAIN = bytes.maketrans((UPPER + BREAKS + "\t").encode(), UPPER.lower().encode() + _BREAK * len(BREAKS) + b" ")
 _KEY = ["lang", "phrase"]
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_BLOCK = 1 << 15
 
 
-class _Ends(dict):
-    """Whether a word ends a chunk, remembered for the words seen lately."""
+class _Hashes(dict):
+    """Hashes of words, remembered for those seen lately; a break has 0."""
 
-    def __init__(self, every: int):
-        self.every = every
-
-    def __missing__(self, word: bytes) -> bool:
-        if len(self) > 200_000:
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 300_000:
             self.clear()
-        self[word] = found = zlib.crc32(word) % self.every == 0
+        self[word] = found = 0 if word == _BREAK else xxhash.xxh3_64_intdigest(word) or 1
         return found
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
 
-def _batches(counts: dict[str, Counter], names: tuple[str, str, str]) -> Iterator[pa.RecordBatch]:
+def _batches(counts: dict[str, Counter], names: tuple[str, str, str], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
     for lang, own in counts.items():
         if own:
             yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(own), pa.string()), pa.array(own.keys(), pa.binary()).cast(pa.string()),
+                pa.array([lang] * len(own), pa.string()), pa.array(own.keys(), pa.binary()).cast(kind),
                 pa.array(own.values(), pa.int64())], names=names)
     counts.clear()
 
 
 def _parsed(overlap: int, every: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends, names = _Ends(every), ("lang", "chunk", "times")
+        hashes = _Hashes()
         for batch in batches:
             counts: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
-                tokens = _TOKEN.findall(text.as_py().translate(_PLAIN))
+                tokens = text.as_py().translate(_PLAIN).replace(_BREAK, b" \xff ").split()
                 if tokens:
-                    cuts = [i for i, token in enumerate(tokens) if ends[token] and i]
-                    tokens += [_END] * overlap
+                    cuts = np.flatnonzero(hashes.of(tokens[1:]) % np.uint64(every) == 1) + 1
+                    edges = [0, *cuts.tolist(), len(tokens)]
+                    tokens += [_BREAK] * overlap
                     counts[lang].update(
-                        b" ".join(tokens[start : stop + overlap])
-                        for start, stop in zip([0, *cuts], [*cuts, len(tokens) - overlap], strict=True))
-            yield from _batches(counts, names)
+                        [b" ".join(tokens[start : stop + overlap]) for start, stop in zip(edges, edges[1:], strict=False)])
+            yield from _batches(counts, ("lang", "chunk", "times"), pa.binary())
 
     return freeing_memory(run)
 
@@ -77,62 +81,132 @@ def _parsed(overlap: int, every: int) -> Callable:
 def chunk_dictionary(docs: DataFrame, overlap: int, every: int = 32) -> DataFrame:
     """Distinct chunks of all texts and how often each occurs, by language.
 
-    Chunks are words and line ends (which stand for any break) joined by spaces.  The last
-    ``overlap`` of them also open the next chunk, or are line ends where the text is over.
+    Chunks are words and breaks joined by spaces.  The last ``overlap`` of them also open
+    the next chunk, or are breaks where the text is over.
     """
     found = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text").isNotNull())
-    chunks = found.mapInArrow(_parsed(overlap, every), "lang string, chunk string, times long")
+    chunks = found.mapInArrow(_parsed(overlap, every), "lang string, chunk binary, times long")
     return chunks.groupBy("lang", "chunk").agg(F.sum("times").alias("times"))
 
 
-def _counted(size: int, overlap: int, frequent: np.ndarray | None) -> Callable:
-    """Count phrases of ``size`` words in chunks, and as the empty phrase all words when ``size`` is 1."""
+@dataclass
+class _Places:
+    """The words of many chunks in a row, with the places at which their own phrases start."""
+
+    words: list[bytes]
+    hashes: np.ndarray
+    own: np.ndarray
+    times: np.ndarray
+    chunk: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, overlap: int, known: _Hashes) -> _Places:
+        chunks = [chunk.split(b" ") for chunk in batch.column("chunk").to_pylist()]
+        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        words = list(chain.from_iterable(chunks))
+        own, ends = np.ones(len(words), bool), np.cumsum(lengths)
+        for back in range(1, overlap + 1):
+            own[ends - back] = False
+        times = np.repeat(batch.column("times").to_numpy(), lengths)
+        return cls(words, known.of(words), own, times, np.repeat(np.arange(len(chunks)), lengths))
+
+    def phrases(self, fields: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 1, 2, ... words: hashes, and where one starts that may be frequent by the ``fields``."""
+        keys, fine = self.hashes, self.hashes != 0
+        yield keys, fine & self.own
+        for size, field in enumerate(fields, 2):
+            fine = fine & _set_in(field, keys)
+            fine = fine & np.roll(fine, -1)
+            keys = keys * _MIX + np.roll(self.hashes, 1 - size)
+            yield keys, fine & self.own
+
+
+def _set_in(field: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & np.uint64(len(field) * 8 - 1)
+    return (field[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _merged(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every distinct key, one place that holds it and the sum of its times."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return order[first], np.add.reduceat(times[order], first)
+
+
+def _hashed(overlap: int, fields: list[np.ndarray]) -> Callable:
+    """Occurrences of phrases, one word longer than the last of ``fields`` knows, by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = defaultdict(Counter)
-        bits, mask = (None, 0) if frequent is None else (frequent.tobytes(), len(frequent) * 8 - 1)
+        known = _Hashes()
+        for batch in batches:
+            places = _Places.of(batch, overlap, known)
+            *_, (keys, starts) = places.phrases(fields)
+            keys, times = keys[starts], places.times[starts]
+            if len(keys):
+                one, sums = _merged(keys, times)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[one].view(np.int64)), pa.array(sums)], names=["key", "times"])
 
-        def known(phrase: bytes) -> int:
-            at = zlib.crc32(phrase) & mask
-            return bits[at >> 3] >> (at & 7) & 1
+    return freeing_memory(run)
+
+
+def _bit_field(keys: DataFrame, bits: int) -> np.ndarray:
+    """A field of ``bits`` bits (a power of two) in which the last bits of every key are set."""
+
+    def packed(found: pd.Series) -> pd.Series:
+        blocks = []
+        for places in found:
+            block = np.zeros(_BLOCK, bool)
+            block[places] = True
+            blocks.append(np.packbits(block, bitorder="little").tobytes())
+        return pd.Series(blocks)
+
+    at = F.col("key").bitwiseAND(F.lit(bits - 1))
+    blocks = keys.select(F.shiftright(at, 15).alias("block"), at.bitwiseAND(F.lit(_BLOCK - 1)).cast("int").alias("place"))
+    blocks = blocks.groupBy("block").agg(F.collect_set("place").alias("places"))
+    field = np.zeros(max(bits, _BLOCK) // 8, np.uint8).reshape(-1, _BLOCK // 8)
+    for block, content in blocks.select("block", F.pandas_udf(packed, "binary")("places")).collect():
+        field[block] = np.frombuffer(content, np.uint8)
+    return field.ravel()[: bits // 8]
+
+
+def _spelled(overlap: int, fields: list[np.ndarray]) -> Callable:
+    """Occurrences of all phrases that the ``fields`` let through, and under the empty phrase those of all words.
 
+    The longest phrases have no field of their own; both shorter ones inside them must pass.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, names = _Hashes(), ("lang", "phrase", "a")
+        counts: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
-            for lang, chunk, times in zip(
-                    batch.column("lang").to_pylist(), batch.column("chunk").cast(pa.binary()).to_pylist(),
-                    batch.column("times").to_pylist(), strict=True):
-                tokens = chunk.split(b" ")
-                own = len(tokens) - overlap
+            places = _Places.of(batch, overlap, known)
+            langs, code = np.unique(batch.column("lang").to_pylist(), return_inverse=True)
+            langs, code = langs.tolist(), code[places.chunk]
+            for size, (keys, starts) in enumerate(places.phrases(fields), 1):
                 if size == 1:
-                    phrases = [w for w in tokens[:own] if w != _END]
-                    counts[lang][b""] += times * len(phrases)
-                else:
-                    # Shorter phrases that are frequent, by their first word; breaks never are.
-                    parts = tokens if size == 2 else [b" ".join(tokens[i : i + size - 1]) for i in range(own + 1)]
-                    fine = [known(p) and _END not in p for p in parts[: own + 1]]
-                    last = size - 1
-                    phrases = [parts[i] + b" " + tokens[i + last] for i in range(own) if fine[i] and fine[i + 1]]
-                if times == 1:
-                    counts[lang].update(phrases)
-                else:
-                    for phrase in phrases:
-                        counts[lang][phrase] += times
+                    for lang, total in zip(langs, np.bincount(code[starts], places.times[starts], len(langs)), strict=True):
+                        counts[lang][b""] += int(total)
+                at = np.flatnonzero(starts & _set_in(fields[size - 1], keys) if size <= len(fields) else starts)
+                if len(at):
+                    one, sums = _merged(keys[at] * _MIX + code[at].astype(np.uint64), places.times[at])
+                    at = at[one]
+                    for start, lang, times in zip(at.tolist(), code[at].tolist(), sums.tolist(), strict=True):
+                        counts[langs[lang]][b" ".join(places.words[start : start + size])] += times
             if sum(map(len, counts.values())) > 300_000:
-                yield from _batches(counts, ("lang", "phrase", "a"))
-        yield from _batches(counts, ("lang", "phrase", "a"))
+                # Those seen often stay, as they will be seen again.
+                often = {lang: Counter({p: n for p, n in own.items() if n > 4}) for lang, own in counts.items()}
+                if sum(map(len, often.values())) > 150_000:
+                    often = {}
+                for lang, own in often.items():
+                    counts[lang] = Counter({p: n for p, n in counts[lang].items() if p not in own})
+                yield from _batches(counts, names, pa.string())
+                counts.update(often)
+        yield from _batches(counts, names, pa.string())
 
     return freeing_memory(run)
 
 
-def _bit_field(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A field of ``bits`` bits (a power of two) in which the checksum of every phrase is set."""
-    at = F.crc32("phrase").bitwiseAND(F.lit(bits - 1))
-    words = phrases.select(at.alias("at")).selectExpr("shiftright(at, 5) as word", "shiftleft(1L, cast(at & 31 as int)) as bit")
-    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    field = np.zeros(bits // 32, "<u4")
-    field[words["word"].to_numpy(int)] = words["bits"].to_numpy(np.uint32)
-    return field.view(np.uint8)
-
-
 def frequent_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, field_bits: int = 1 << 26) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``a``, the occurrences of every phrase that has ``least`` of them.
 
@@ -140,15 +214,14 @@ def frequent_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, fiel
     """
     overlap = most_words - 1
     chunks = stored(chunk_dictionary(docs, overlap), "chunk-dictionary")
-    levels, frequent = [], None
-    for size in range(1, most_words + 1):
-        counted = chunks.mapInArrow(_counted(size, overlap, frequent), "lang string, phrase string, a long")
-        counted = counted.groupBy(*_KEY).agg(F.sum("a").alias("a")).where((F.col("a") >= least) | (F.col("phrase") == ""))
-        words = F.when(F.col("phrase") == "", 0).otherwise(size)
-        levels.append(stored(counted.withColumn("words", words), f"phrases-of-{size}"))
-        if size < most_words:
-            frequent = _bit_field(levels[-1].where("words > 0"), field_bits)
-    return reduce(DataFrame.unionAll, levels)
+    fields: list[np.ndarray] = []
+    for _ in range(most_words - 1):
+        hashed = chunks.select("chunk", "times").mapInArrow(_hashed(overlap, fields), "key long, times long")
+        often = hashed.groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+        fields.append(_bit_field(often, field_bits))
+    counted = chunks.mapInArrow(_spelled(overlap, fields), "lang string, phrase string, a long").groupBy(*_KEY).agg(F.sum("a").alias("a"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return stored(counted.where((F.col("a") >= least) | (F.col("phrase") == "")).withColumn("words", words), "frequent-phrases")
 
 
 def _worst_cuts(phrases: DataFrame, candidates: DataFrame) -> DataFrame:
