@@ -102,6 +102,10 @@ class Catalog:
         """Wallet-owning product ids (catalog minus shared products) as one array, a scalar subquery."""
         return self.owning.agg(F.sort_array(F.collect_list("product_id"))).scalar()
 
+    def owned(self, df: DataFrame) -> DataFrame:
+        """Rows whose product owns a wallet: in the catalog and not sharing another's."""
+        return df.join(self.owning, "product_id", "left_semi").select(*df.columns)
+
     def resolve_games(self, df: DataFrame, game_col: str = "game_type") -> DataFrame:
         """Add ``product_id`` of the wallet a game type's activity lands in (null if unresolved)."""
         games = self.games.select(

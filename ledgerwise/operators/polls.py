@@ -125,6 +125,15 @@ def clean_polls(
     )
 
 
+def first_polls(polls: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """Each wallet's first poll in [since, until), one row per poll id, without corrections."""
+    found = dedup_by_key(polls.filter((F.col("polled_at") >= ntz(since)) & (F.col("polled_at") < ntz(until))))
+    first = F.min(F.struct("polled_at", "poll_id", "balance")).alias("first")
+    return found.groupBy("member_id", "product_id").agg(first).select(
+        "member_id", "product_id", "first.polled_at", "first.balance"
+    )
+
+
 def repeated_wallet_polls(polls: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
     """Wallets that still hold several poll ids after removing repeated poll ids."""
     deduped = dedup_by_key(filter_polled_between(polls, first, last))

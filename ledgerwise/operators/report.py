@@ -125,11 +125,15 @@ def discrepancy_rows(
     snapshot: DataFrame,
     day: dt.date,
     rules: WalletRules = DEFAULT_RULES,
+    day_ledger: DataFrame | None = None,
 ) -> DataFrame:
-    """All members with any part, missing parts 0, with net_deposit and discrepancy."""
+    """All members with any part, missing parts 0, with net_deposit and discrepancy.
+
+    ``day_ledger`` may supply the day's entries where they can be read on their own.
+    """
     lined = line_up(
         [
-            cash_flows(ledger, day, rules),
+            cash_flows(ledger if day_ledger is None else day_ledger, day, rules),
             positive_wallet_total(snapshot),
             daily_win_loss(summary, day),
             opening_central_balance(ledger, day),
@@ -150,6 +154,7 @@ def revenue_discrepancy_top(
     day: dt.date,
     k: int = 100,
     rules: WalletRules = DEFAULT_RULES,
+    day_ledger: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` members with the lowest discrepancy (ties by member_id), named and dated.
 
@@ -158,7 +163,7 @@ def revenue_discrepancy_top(
     and the names come back through a broadcast of at most ``k`` rows.
     """
     top = (
-        discrepancy_rows(ledger, summary, snapshot, day, rules)
+        discrepancy_rows(ledger, summary, snapshot, day, rules, day_ledger)
         .orderBy(F.col("discrepancy").asc(), F.col("member_id").asc())
         .limit(k)
         .checkpoint(eager=True)

@@ -21,6 +21,7 @@ ranked AS (
                               ORDER BY p.polled_at, p.poll_id) AS place
     FROM closings c JOIN repolls p USING (member_id, product_id)
     WHERE p.polled_at >= c.business_date + INTERVAL 1 DAY
+      AND c.product_id IN (SELECT product_id FROM catalog WHERE product_id <> 12)
 )
 SELECT business_date, member_id, product_id, closing, polled_at, polled_balance,
        CAST(polled_balance - closing AS DECIMAL(18, 2)) AS drift

@@ -18,15 +18,18 @@ from ledgerwise.config import DEFAULT_RULES, WalletRules
 from ledgerwise.functions.frames import SideSizes, row_count_at_most
 from ledgerwise.operators.audit import newly_negative_wallets
 from ledgerwise.operators.catalog import Catalog
-from ledgerwise.operators.polls import marked_polls
+from ledgerwise.operators.polls import first_polls, marked_polls
+from ledgerwise.operators.proofs import reanchored
 from ledgerwise.operators.report import revenue_discrepancy_top
 from ledgerwise.plans.wallets import (
     backfill_snapshots,
     bootstrap_snapshot,
+    bring_to_cutoff,
     day_before,
     roll_forward_snapshot,
 )
 from ledgerwise.schemas import WALLET_POLLS
+from ledgerwise.sources.activity import ActivityStore, StoredTables
 from ledgerwise.sources.stores import (
     history_append,
     overwrite_day,
@@ -39,6 +42,12 @@ from ledgerwise.sources.tables import Tables, load_tables
 from ledgerwise.sources.workspace import fresh_dir, work_dir
 
 
+def day_span(first: dt.date, last: dt.date | None = None) -> tuple[dt.datetime, dt.datetime]:
+    """The midnights that open ``first`` and end ``last`` (by default the same day)."""
+    opening, ending = (dt.datetime.combine(day, dt.time()) for day in (first, last or first))
+    return opening, ending + dt.timedelta(days=1)
+
+
 @dataclass(frozen=True)
 class Period:
     """Dates of one reconciliation.
@@ -70,9 +79,11 @@ class WalletJobs:
         folder: str,
         rules: WalletRules = DEFAULT_RULES,
         out_dir: str | None = None,
+        activity: ActivityStore | None = None,
     ):
+        """With ``activity`` ledger, bets and daily summary are read from that store, by date."""
         self.spark = spark
-        self.tables: Tables = load_tables(spark, folder)
+        self.tables: Tables = StoredTables(spark, folder, activity) if activity else load_tables(spark, folder)
         self.rules = rules
         work_dir(spark)  # makes sure checkpoints have a shared folder
         self.out = out_dir or fresh_dir(spark, "run")
@@ -106,6 +117,10 @@ class WalletJobs:
     def audit_store(self) -> str:
         return f"{self.out}/newly_negative"
 
+    @property
+    def reanchored_store(self) -> str:
+        return f"{self.out}/reanchored"
+
     def poll_extract(self, first: dt.datetime, last: dt.datetime) -> DataFrame:
         """Write the clean poll table and the quarantine of repeated wallets; return the clean table.
 
@@ -162,15 +177,30 @@ class WalletJobs:
         store = store or self.snapshot_store
         start = read_snapshot(self.spark, store, first_day - dt.timedelta(days=1))
         snaps = backfill_snapshots(start, self.tables, self.catalog, first_day, last_day)
-        write_snapshot(snaps, store)
+        write_snapshot(snaps, store, many_days=True)
         return read_snapshots(self.spark, store).filter(
             F.col("business_date").between(F.lit(first_day), F.lit(last_day))
         )
 
+    def reanchor(self, day: dt.date, polled_from: dt.datetime, polled_until: dt.datetime, start: dt.datetime) -> DataFrame:
+        """Restate the stored snapshot of ``day`` from later polls taken in [polled_from, polled_until).
+
+        The polls are brought to the end of ``day`` by the rules of the bootstrap, with
+        bets paid from ``start`` on.  The restated day goes to a store of its own, from
+        which ``roll_forward(next day, store=...)`` can go on, so the rolled balances
+        stay as they were and a rerun replaces the day by the same rows.
+        """
+        polls = self.catalog.owned(first_polls(self.tables.wallet_repolls, polled_from, polled_until)).checkpoint(eager=True)
+        repolled = bring_to_cutoff(self.tables, self.catalog, polls, start, day_span(day)[1], self.rules)
+        restated = reanchored(self.catalog.owned(read_snapshot(self.spark, self.snapshot_store, day)), repolled)
+        overwrite_day(restated, self.reanchored_store, day)
+        stored = self.spark.read.schema(restated.schema).parquet(self.reanchored_store)
+        return stored.filter(F.col("business_date") == F.lit(day))
+
     def discrepancy_report(self, day: dt.date, snapshot: DataFrame, k: int = 100) -> DataFrame:
         return revenue_discrepancy_top(
             self.tables.ledger, self.tables.daily_summary, snapshot, self.tables.members,
-            day, k, self.rules,
+            day, k, self.rules, self.tables.between("ledger", *day_span(day)),
         )
 
     def publish_report(self, day: dt.date, snapshot: DataFrame, history: str | None = None,

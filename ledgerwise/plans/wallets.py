@@ -76,11 +76,14 @@ def bootstrap_deltas(
 ) -> DataFrame:
     """Combined game and transfer deltas of each wallet between its poll and the cutoff."""
     bets = settled_bets(
-        tables.bets.select("bet_id", "player_name", "game_type", "bet_at", "paid_at", "stake", "net"),
+        tables.between("bets", start, cutoff).select(
+            "bet_id", "player_name", "game_type", "bet_at", "paid_at", "stake", "net"),
         start, cutoff,
     )
+    # No transfer before the earliest poll counts for any wallet.
+    earliest = wallets.agg(F.min("polled_at")).first()[0]
     game = bet_deltas(bets_on_wallets(bets, tables.members, catalog, wallets, sizes))
-    moves = transfer_deltas(wallet_transfers(tables.ledger, catalog, until=cutoff), wallets, cutoff, sizes)
+    moves = transfer_deltas(wallet_transfers(tables.between("ledger", earliest, cutoff), catalog), wallets, cutoff, sizes)
     return combine_deltas(game, moves)
 
 
@@ -104,6 +107,23 @@ def bootstrap_snapshot(
     wallets = bootstrap_wallets(clean, tables.members, catalog, start, cutoff)
     if materialize:
         wallets = wallets.checkpoint(eager=True)
+    return bring_to_cutoff(tables, catalog, wallets, start, cutoff, rules, sizes)
+
+
+def bring_to_cutoff(
+    tables: Tables,
+    catalog: Catalog,
+    wallets: DataFrame,
+    start: dt.datetime,
+    cutoff: dt.datetime,
+    rules: WalletRules = DEFAULT_RULES,
+    sizes: SideSizes | None = None,
+) -> DataFrame:
+    """Snapshot of polled ``wallets`` at ``cutoff``: each balance plus its refunds, bets and transfers since its poll.
+
+    ``wallets`` carry member_id, product_id, polled_at and balance and are read
+    several times, so they should be checkpointed.
+    """
     if sizes is None:
         sizes = SideSizes.measure(tables.members, wallets, rules.max_broadcast_rows)
     refunds = void_bet_refunds(
@@ -141,8 +161,8 @@ def roll_forward_snapshot(
     )
     seeds = catalog.with_wallet_key(seeds.withColumnRenamed("balance", "opening"))
     wallets = carried.unionByName(seeds.select(*carried.columns))
-    game = summary_deltas(tables.daily_summary, catalog, day)
-    moves = transfer_sums(wallet_transfers(tables.ledger, catalog, since=start, until=end))
+    game = summary_deltas(tables.between("daily_summary", start, end), catalog, day)
+    moves = transfer_sums(wallet_transfers(tables.between("ledger", start, end), catalog))
     deltas = combine_deltas(game, moves)
     if materialize:
         deltas = deltas.checkpoint(eager=True)
@@ -157,16 +177,14 @@ def range_deltas(
     """Per wallet and business day in [first_day, last_day]: summary and transfer deltas."""
     start = dt.datetime.combine(first_day, dt.time())
     end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
-    summary = tables.daily_summary.filter(
-        F.col("business_date").between(F.lit(first_day), F.lit(last_day))
-    ).select("business_date", "member_id", "game_type", "house_revenue")
+    summary = tables.between("daily_summary", start, end).select("business_date", "member_id", "game_type", "house_revenue")
     game = (
         catalog.resolve_games(summary)
         .filter(F.col("product_id").isNotNull())
         .groupBy(*WALLET_KEYS, "business_date")
         .agg(money(F.sum(-F.col("house_revenue"))).alias("game_delta"))
     )
-    moves = wallet_transfers(tables.ledger, catalog, since=start, until=end).withColumn(
+    moves = wallet_transfers(tables.between("ledger", start, end), catalog).withColumn(
         "business_date", F.to_date("posted_at")
     )
     return daily_deltas(game, transfer_sums(moves, [*WALLET_KEYS, "business_date"]))

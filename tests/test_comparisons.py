@@ -2,7 +2,9 @@
 
 import pytest
 
+from ledgerwise.operators.catalog import Catalog
 from ledgerwise.plans import comparisons, comparisons_sql
+from ledgerwise.sources.tables import load_tables
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -23,3 +25,10 @@ def test_matches_sql(spark, data_dir, job, sql):
 def test_odd_rows(spark, data_dir, job, sql):
     folder = f"{data_dir}/odd"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_wallets_of_excluded_and_sharing_products_are_left_out(spark, data_dir):
+    tables = load_tables(spark, f"{data_dir}/sf0.001")
+    catalog = Catalog.build(tables.products, tables.game_map)
+    wallets = spark.createDataFrame([(1, p) for p in (4, 11, 12, 21)], "member_id long, product_id int")
+    assert [tuple(r) for r in catalog.owned(wallets).collect()] == [(1, 11)]
