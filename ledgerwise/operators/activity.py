@@ -24,6 +24,7 @@ from ledgerwise.functions.exprs import (
 )
 from ledgerwise.functions.frames import NO_HINTS, SideSizes, drop_copies, row_count_at_most
 from ledgerwise.operators.catalog import Catalog
+from ledgerwise.schemas import TS
 
 WALLET_KEYS = ["member_id", "product_id"]
 
@@ -103,12 +104,23 @@ def transfer_deltas(
     ``transfers`` come from :func:`wallet_transfers`; ``wallets`` carry
     member_id, product_id and polled_at.  Only wallets with a counted
     transfer get a row.
+
+    Where the wallets cannot be broadcast, transfers are summed by hour before
+    they meet their wallet.  Only those of the poll's own hour are joined row
+    by row, so a wallet with very many transfers does not fill one task.
     """
-    w = sizes.wallets(wallets.select(*WALLET_KEYS, "polled_at"))
-    counted = transfers.filter(F.col("posted_at") < ntz(cutoff)).join(w, WALLET_KEYS).filter(
-        F.col("posted_at") >= F.col("polled_at")
-    )
-    return transfer_sums(counted)
+    w = wallets.select(*WALLET_KEYS, "polled_at")
+    transfers = transfers.filter(F.col("posted_at") < ntz(cutoff)).select(*WALLET_KEYS, "posted_at", "direction", "amount")
+    since_poll = F.col("posted_at") >= F.col("polled_at")
+    if sizes.wallets_fit:
+        return transfer_sums(transfers.join(F.broadcast(w), WALLET_KEYS).filter(since_poll))
+    hour = F.date_trunc("hour", "posted_at").cast(TS)
+    by_hour = transfers.groupBy(*WALLET_KEYS, hour.alias("_hour"), "direction").agg(F.sum("amount").alias("amount"))
+    polled_hour = F.date_trunc("hour", "polled_at").cast(TS)
+    later = by_hour.join(w, WALLET_KEYS).filter(F.col("_hour") > polled_hour)
+    same_hour = transfers.withColumn("_hour", hour).join(w.withColumn("_hour", polled_hour), [*WALLET_KEYS, "_hour"]).filter(since_poll)
+    columns = [*WALLET_KEYS, "direction", "amount"]
+    return transfer_sums(later.select(*columns).unionByName(same_hour.select(*columns)))
 
 
 def settled_bets(bets: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:

@@ -9,6 +9,7 @@ below what the house won from them come first.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +23,27 @@ from ledgerwise.schemas import MONEY
 PARTS = ["deposit", "withdrawal", "bonus", "local_total", "house_win", "central_opening"]
 
 
+def flow_kinds(rules: WalletRules = DEFAULT_RULES) -> tuple[F.Column, F.Column, F.Column]:
+    """Whether a ledger entry is a deposit, a withdrawal or a bonus; at most one of them holds.
+
+    Entry types are compared lower-cased (not trimmed).
+    """
+    kind, amount = F.lower("entry_type"), F.col("amount")
+    return (
+        kind.isin(*rules.deposit_types) & (amount > 0),
+        kind.isin(*rules.withdrawal_types) & (amount < 0),
+        kind.isin(*rules.bonus_types),
+    )
+
+
 def cash_flows(ledger: DataFrame, day: dt.date, rules: WalletRules = DEFAULT_RULES) -> DataFrame:
     """Per member: deposit, withdrawal and bonus of one day, in a single pass.
 
-    Entry types are compared lower-cased (not trimmed).  Members with no
-    counted entry get no row.
+    Members with no counted entry get no row.
     """
     start = dt.datetime.combine(day, dt.time())
-    kind = F.lower("entry_type")
     amount = F.col("amount")
-    is_dep = kind.isin(*rules.deposit_types) & (amount > 0)
-    is_wd = kind.isin(*rules.withdrawal_types) & (amount < 0)
-    is_bonus = kind.isin(*rules.bonus_types)
+    is_dep, is_wd, is_bonus = flow_kinds(rules)
     rows = (
         posted_in(ledger, start, start + dt.timedelta(days=1))
         .select("entry_id", "member_id", "entry_type", "amount")
@@ -97,10 +107,10 @@ def opening_central_balance(ledger: DataFrame, day: dt.date) -> DataFrame:
     return ledger.groupBy("member_id").agg(best.v.alias("central_opening"))
 
 
-def line_up(parts: list[DataFrame], columns: list[str]) -> DataFrame:
-    """Full outer alignment of per-member parts on member_id.
+def line_up(parts: list[DataFrame], columns: list[str], keys: Sequence[str] = ("member_id",)) -> DataFrame:
+    """Full outer alignment of per-member parts on member_id, or on other ``keys``.
 
-    Each part has one row per member; the union of all parts is grouped once
+    Each part has one row per member (or key); the union of all parts is grouped once
     (one shuffle) instead of chaining full outer joins.  A value is null when
     its part has no row for the member.
     """
@@ -109,14 +119,14 @@ def line_up(parts: list[DataFrame], columns: list[str]) -> DataFrame:
         have = set(p.columns)
         padded.append(
             p.select(
-                "member_id",
+                *keys,
                 *[(F.col(c) if c in have else F.lit(None)).cast(MONEY).alias(c) for c in columns],
             )
         )
     rows = padded[0]
     for p in padded[1:]:
         rows = rows.unionByName(p)
-    return rows.groupBy("member_id").agg(*[F.max(c).alias(c) for c in columns])
+    return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in columns])
 
 
 def discrepancy_rows(

@@ -5,9 +5,14 @@ On a large cluster those sides do not fit a broadcast and take shuffle joins
 change.
 """
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwise.config import WalletRules
+from ledgerwise.functions.frames import SideSizes
+from ledgerwise.operators.activity import transfer_deltas
 from ledgerwise.plans import daily, daily_sql
 from ledgerwise.plans.jobs import WalletJobs
 from tests.compare import assert_same, duck
@@ -43,3 +48,18 @@ def test_salted_bet_join_matches(spark, data_dir, no_broadcast):
     rules = WalletRules(max_broadcast_rows=0, hot_key_rows=20, salt_buckets=5)
     jobs = WalletJobs(spark, folder, rules=rules)
     assert_same(jobs.bootstrap(daily.PERIOD), duck(folder), daily_sql.BOOTSTRAP_SNAPSHOT_SQL)
+
+
+def test_transfers_of_a_dominant_wallet_are_summed_before_they_are_joined(spark):
+    # Made-up transfers: wallet 1 holds nine in ten, some at the very instant of a poll within an hour.
+    start, cutoff = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 5)
+    at = F.timestamp_add("MINUTE", (F.col("id") % 8000).cast("int"), F.lit(str(start)).cast("timestamp_ntz"))
+    transfers = spark.range(40_000).select(
+        F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id") % 7).alias("member_id"), F.lit(11).alias("product_id"), at.alias("posted_at"),
+        F.when(F.col("id") % 3 == 0, "in").otherwise("out").alias("direction"), (F.col("id") % 100).cast("decimal(18,2)").alias("amount"))
+    polls = [(m, 11, start + dt.timedelta(days=1, minutes=10 * m)) for m in range(6)]
+    wallets = spark.createDataFrame(polls, "member_id long, product_id int, polled_at timestamp_ntz")
+    summed, joined = (transfer_deltas(transfers, wallets, cutoff, SideSizes(wallets_fit=fit)) for fit in (False, True))
+    assert sorted(map(str, summed.collect())) == sorted(map(str, joined.collect()))
+    plan = summed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2 and "_hour" in plan

@@ -49,6 +49,22 @@ def test_feather_round_trip_keeps_nulls_and_money(spark, tmp_path):
     assert feather_scan(spark, str(tmp_path / "f"), BETS).count() == 1
 
 
+def test_large_feather_file_is_read_in_parts_and_by_column(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.feather as feather
+    from pyspark.sql import types as T
+
+    (tmp_path / "f").mkdir()
+    table = pa.table({"note": ["x" * 50] * 10_000, "amount": range(10_000), "id": range(10_000)})
+    feather.write_feather(table, str(tmp_path / "f" / "large.feather"), compression="uncompressed", chunksize=500)
+    feather.write_feather(table.slice(0, 3), str(tmp_path / "f" / "small.feather"))
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("amount", T.LongType()), T.StructField("lacking", T.StringType())])
+    found = feather_scan(spark, str(tmp_path / "f"), schema, split_bytes=100_000)
+    assert 5 <= found.rdd.getNumPartitions() <= 12
+    assert sorted(tuple(r) for r in found.collect()) == sorted([(i, i, None) for i in range(10_000)] + [(i, i, None) for i in range(3)])
+    assert feather_scan(spark, str(tmp_path / "f"), schema).rdd.getNumPartitions() == 2
+
+
 def test_csv_scan_makes_unparsable_values_null(spark, tmp_path):
     # Made-up correction rows for this test, one with a broken amount.
     path = tmp_path / "c.csv"
