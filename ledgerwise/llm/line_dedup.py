@@ -9,6 +9,7 @@ run of the next level, so a corpus of any length is held in few sorted runs.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from ledgerwise.llm.common import WHITE_SPACE, ascii_lower, row_key, stored
 from ledgerwise.sources.workspace import fresh_dir
 
 HASH = ["line_hash_1", "line_hash_2"]
-ROW = ["row_hash_1", "row_hash_2"]
+ROW = ["__line_row_1", "__line_row_2"]
 
 
 class LineRuns:
@@ -33,11 +34,10 @@ class LineRuns:
         self.folder = folder
         self.fan_in = fan_in
         self.levels = [list(level) for level in levels or []]
-        self._written = 0
 
     def _write(self, counts: DataFrame, level: int) -> None:
-        path = f"{self.folder}/level-{level}-run-{sum(map(len, self.levels))}-{self._written}"
-        self._written += 1
+        # A name of its own, so that later sessions can go on in the same folder.
+        path = f"{self.folder}/level-{level}-run-{uuid.uuid4().hex}"
         counts.sortWithinPartitions(*HASH).write.parquet(path)
         while len(self.levels) <= level:
             self.levels.append([])

@@ -61,13 +61,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, smoothing: fl
     same number of copies each.  See ``source_rates`` for the weights, null sources
     and empty texts; an empty table gives an empty mixture.
     """
-    rates = source_rates(docs, weights, smoothing, size).select(F.col("source").alias("__source"), "steps")
+    rates = source_rates(docs, weights, smoothing, size).select(F.col("source").alias("__source"), F.col("steps").alias("__steps"))
     # 52 hashed bits are an exact double from 0 up to, not including, 1.
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) / F.lit(float(2**52))
     counted = docs.drop("copy").join(rates, F.col("source").eqNullSafe(F.col("__source"))).withColumn(
-        "__copies", F.size(F.filter("steps", lambda step: step <= chance)))
+        "__copies", F.size(F.filter("__steps", lambda step: step <= chance)))
     copies = counted.where(F.col("__copies") > 0).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy")
     shuffled = copies.withColumn("__order", order).repartition("__order").sortWithinPartitions("__order")
-    return shuffled.drop("__order", "__copies", "__source", "steps")
+    return shuffled.drop("__order", "__copies", "__source", "__steps")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.common import freeing_memory, stored
-from ledgerwise.llm.tokens import WordCachedTokenizer, text_slices
+from ledgerwise.llm.tokens import cached_tokenizer, text_slices
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, place long"
 
@@ -28,7 +28,7 @@ def _cut(tokenizer_path: str, max_tokens: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer, task, place = WordCachedTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, task, place = cached_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32)
         for batch in batches:
             for first, size in text_slices(batch.column("text")):
@@ -169,7 +169,8 @@ def pack(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     # Slots of one length as sorted arrays: a piece finds its range without a range join.
     table = slots.groupBy("length").agg(
         F.sort_array(F.collect_list(F.struct("first", "last", "sequence", "offset"))).alias("__slots"))
-    placed = ranked.join(table, "length").withColumn(
+    # At most a row for each length.
+    placed = ranked.join(F.broadcast(table), "length").withColumn(
         "__slot", F.filter("__slots", lambda s: F.col("__rank").between(s["first"], s["last"]))[0])
     # The ids move once, for this join.
     places = placed.select(

@@ -1,13 +1,10 @@
 """Find every passage of a given number of bytes that occurs twice anywhere in a corpus.
 
-Sorting all suffixes of a corpus would move each byte hundreds of times.  Instead,
-every window of ``length`` bytes picks an anchor, its smallest hashed piece; equal
-windows pick equal anchors at the same place.  Only anchors that occur twice go on.
-Their suffixes, and what stands before them, are sorted by Spark across the cluster.
-Common-prefix lengths of sorted neighbours are then computed once, and tell for
-every window at once which others share it, without comparing text again.
-Anchors that stand in very many places do not fit one task: what surrounds them is
-merged where it is equal, and its windows are counted by their hashes.
+Hashing all windows of a corpus would move each byte hundreds of times.  Instead, every
+window of ``length`` bytes picks an anchor, its smallest hashed piece; equal windows pick
+equal anchors at the same place.  Only anchors that occur twice go on.  The text around
+them is merged where it is equal, and its windows are counted by their hashes, in one way
+for anchors of any number of places: no task has to see all places of an anchor.
 """
 
 from __future__ import annotations
@@ -23,17 +20,13 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.common import freeing_memory, row_key, stored
 
 PIECE = 128  # bytes of an anchor
-MANY = 1000  # places of an anchor that are compared in one task
 _SLICE = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_PLACE = np.uint64(2**24 - 1)
+_PLACE = np.uint64(2**40 - 1)
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Anchors of all windows: text number, place, first and last window start, hash of the piece.
-
-    ``texts`` together hold less than 16 MB unless a single one is longer.
-    """
+    """Anchors of all windows: text number, place, first and last window start, hash of the piece."""
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -50,15 +43,13 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     value = (value ^ (value >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
     value ^= value >> np.uint64(32)
     # The smallest of each window by doubling; the place in the low bits settles ties to the left.
-    wide = len(data) > int(_PLACE)
-    at = np.arange(pieces, dtype=np.uint64)
-    least = value & ~_PLACE | at & _PLACE if not wide else value & ~np.uint64(2**40 - 1) | at
+    least = value & ~_PLACE | np.arange(pieces, dtype=np.uint64)
     places, span = length - PIECE + 1, 1
     while 2 * span <= places:
         least = np.minimum(least[: len(least) - span], least[span:])
         span *= 2
     least = np.minimum(least[:windows], least[places - span : places - span + windows])
-    place = (least & (_PLACE if not wide else np.uint64(2**40 - 1))).astype(np.int64)
+    place = (least & _PLACE).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), sizes)[:windows]
     inside = np.flatnonzero(np.arange(windows) + length <= ends[text])
     if not len(inside):
@@ -100,12 +91,12 @@ def _anchor_hashes(length: int):
 _CONTEXTS = "row_1 long, row_2 long, anchor long, place long, near int, far int, suffix binary, before binary"
 
 
-def _contexts(length: int, wanted_anchors: str):
-    """Text around the anchors in a column; ``near`` and ``far`` are how long before them windows start."""
+def _contexts(length: int):
+    """Text around the wanted anchors; ``near`` and ``far`` are how long before them windows start."""
     @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column(wanted_anchors).to_pylist()
+            wanted = batch.column("anchors").to_pylist()
             for first, texts in _slices(batch):
                 *found, hashed = anchors(texts, length)
                 rows = zip(*(c.tolist() for c in found), hashed.view(np.int64).tolist(), strict=True)
@@ -127,75 +118,6 @@ def _contexts(length: int, wanted_anchors: str):
     return run
 
 
-def _shared_prefixes(texts: list[bytes], width: int) -> np.ndarray:
-    """How many first bytes each text has in common with the one before it."""
-    filled = np.frombuffer(b"".join(t.ljust(width, b"\0") for t in texts), np.uint8).reshape(len(texts), width)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    differ = filled[1:] != filled[:-1]
-    shared = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
-    return np.append(0, np.minimum(shared, np.minimum(sizes[1:], sizes[:-1])))
-
-
-def shared_windows(anchor: np.ndarray, suffix: list[bytes], before: list[bytes], near: np.ndarray, far: np.ndarray,
-                   length: int) -> np.ndarray:
-    """Which windows occur twice: a row for each context, a column for each distance before its anchor.
-
-    Contexts come sorted by anchor and suffix.
-    """
-    count, reach = len(anchor), length - PIECE + 1
-    new = np.append(True, anchor[1:] != anchor[:-1])
-    right = np.where(new, -1, _shared_prefixes(suffix, length))
-    order = np.array(sorted(range(count), key=lambda i: (anchor[i], before[i])))
-    left = np.where(np.append(True, anchor[order][1:] != anchor[order][:-1]), -1,
-                    _shared_prefixes([before[i] for i in order], reach))
-    twice = np.zeros((count, reach), bool)
-    group = np.empty(count, np.int64)
-    for distance in range(reach):
-        live = np.flatnonzero((near <= distance) & (far >= distance))
-        if len(live) < 2:
-            continue
-        # Equal text after and before the anchor, as far as this window goes, makes equal numbers.
-        group[order] = np.cumsum(left < distance)
-        both = np.cumsum(right < length - distance)[live] * (count + 1) + group[live]
-        sort = np.argsort(both, kind="stable")
-        same = np.append(False, both[sort][1:] == both[sort][:-1])
-        twice[live[sort], distance] = same | np.append(same[1:], False)
-    return twice
-
-
-def _find(length: int):
-    @freeing_memory
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: pa.Table | None = None
-
-        def work(rows: pa.Table) -> pa.RecordBatch:
-            value = {c: rows.column(c).to_numpy() for c in ("anchor", "place", "near", "far")}
-            twice = shared_windows(value["anchor"], rows.column("suffix").to_pylist(), rows.column("before").to_pylist(),
-                                   value["near"], value["far"], length)
-            edge = np.diff(np.pad(twice, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-            at, low = np.nonzero(edge == 1)
-            high = np.nonzero(edge == -1)[1] - 1
-            place = value["place"][at]
-            return pa.RecordBatch.from_arrays(
-                [rows.column("row_1").take(pa.array(at)).combine_chunks(), rows.column("row_2").take(pa.array(at)).combine_chunks(),
-                 pa.array(place - high), pa.array(place - low + length)], ["row_1", "row_2", "start", "stop"])
-
-        for batch in batches:
-            for first in range(0, batch.num_rows, 20_000):
-                rows = pa.Table.from_batches([batch.slice(first, 20_000)])
-                rows = rows if rest is None else pa.concat_tables([rest, rows])
-                anchor = rows.column("anchor").to_numpy()
-                # The last anchor's contexts may go on.
-                last = int(np.searchsorted(anchor, anchor[-1]))
-                if last:
-                    yield work(rows.slice(0, last).combine_chunks())
-                rest = rows.slice(last)
-        if rest is not None:
-            yield work(rest.combine_chunks())
-
-    return run
-
-
 def _window_hashes(length: int):
     @freeing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,20 +135,17 @@ def _window_hashes(length: int):
     return run
 
 
-def _spans_at_frequent_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """Repeated windows of anchors with any number of places: (row_1, row_2, start, stop)."""
+def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """Runs of repeated windows around the anchors of each text: (row_1, row_2, start, stop)."""
     text_1, text_2 = row_key("near", "far", "suffix", "before")
     contexts = stored(
-        texts.where(F.size("frequent") > 0).mapInArrow(_contexts(length, "frequent"), _CONTEXTS)
-        .withColumns({"text_1": text_1, "text_2": text_2}),
-        "frequent-contexts",
-    )
+        texts.mapInArrow(_contexts(length), _CONTEXTS).withColumns({"text_1": text_1, "text_2": text_2}), "contexts")
     key = ["text_1", "text_2"]
     merged = contexts.groupBy(*key).agg(
         F.count("*").alias("times"), *[F.first(c).alias(c) for c in ("near", "far", "suffix", "before")])
     windows = stored(
         merged.mapInArrow(_window_hashes(length), "text_1 long, text_2 long, times long, distance int, window binary"),
-        "frequent-windows",
+        "windows",
     )
     again = stored(
         windows.groupBy("window").agg(F.sum("times").alias("times")).where("times > 1").select("window"),
@@ -237,7 +156,7 @@ def _spans_at_frequent_anchors(texts: DataFrame, length: int) -> DataFrame:
     runs = stored(
         windows.join(again, "window").withColumn("run", F.col("distance") - rank).groupBy(*key, "run")
         .agg(F.min("distance").alias("low"), F.max("distance").alias("high")),
-        "frequent-runs",
+        "window-runs",
     )
     return contexts.select("row_1", "row_2", "place", *key).join(runs, key).select(
         "row_1", "row_2", (F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + length).alias("stop"))
@@ -278,14 +197,9 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     found = stored(rows.mapInArrow(_anchor_hashes(length), "row_1 long, row_2 long, anchor long"), "anchors")
     # Stored, so that Spark can split the join where an anchor has many rows.
     again = stored(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated-anchors")
-    wanted = found.join(again, "anchor").groupBy(*key).agg(
-        F.collect_set(F.when(F.col("times") <= MANY, F.col("anchor"))).alias("anchors"),
-        F.collect_set(F.when(F.col("times") > MANY, F.col("anchor"))).alias("frequent"))
+    wanted = found.join(again, "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
     texts = stored(rows.join(wanted, key), "texts-with-repeats")
-    contexts = texts.where(F.size("anchors") > 0).mapInArrow(_contexts(length, "anchors"), _CONTEXTS)
-    ordered = contexts.repartition("anchor").sortWithinPartitions("anchor", "suffix")
-    spans = ordered.mapInArrow(_find(length), "row_1 long, row_2 long, start long, stop long")
-    spans = spans.unionAll(_spans_at_frequent_anchors(texts, length))
+    spans = _repeated_spans(texts, length)
     spans = spans.distinct().groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found"))
     return texts.select(*key, "bytes").join(spans, key).mapInArrow(
         _cut, "row_1 long, row_2 long, kept binary, spans array<struct<start: long, stop: long>>")

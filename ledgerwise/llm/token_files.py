@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.llm import range_coder
 from ledgerwise.llm.common import freeing_memory
-from ledgerwise.llm.tokens import WordCachedTokenizer, text_slices
+from ledgerwise.llm.tokens import cached_tokenizer, text_slices
 
 MAGIC = b"TKF1"
 FRAME_IDS = 1 << 16
@@ -69,7 +69,7 @@ def _write(tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer, part, written = WordCachedTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, part, written = cached_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32)
         docs: list[list] = [[]]  # the documents of every frame
         ids: list[list] = [[]]

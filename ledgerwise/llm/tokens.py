@@ -9,6 +9,7 @@ white space go through the tokenizer whole.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -38,7 +39,8 @@ def text_slices(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int
 def _without_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     """Words of letters without the closing marks behind them, and those marks; other words stay whole."""
     stems = pc.utf8_rtrim(words, characters=_CLOSING)
-    stems = pc.if_else(pc.utf8_is_alpha(stems), stems, words)
+    # In lower case U+0130 ends in a combining dot, to which tokenizers join the marks.
+    stems = pc.if_else(pc.and_not(pc.utf8_is_alpha(stems), pc.match_substring(stems, "\u0130")), stems, words)
     cut = np.flatnonzero(pc.not_equal(pc.binary_length(stems), pc.binary_length(words)).to_numpy(zero_copy_only=False))
     marks = np.full(len(words), "", object)
     ends = pc.extract_regex(words.take(pa.array(cut)), f"(?P<mark>[{_CLOSING}]+)$").field("mark")
@@ -64,14 +66,14 @@ class WordCachedTokenizer:
     """Encodes texts to the tokenizer's own ids, without added special tokens.
 
     For tokenizers that split texts at white space and either drop it or keep a
-    single space at the start of the next word.  Special tokens written in a text
-    are ordinary text.
+    single space at the start of the next word.  Texts that hold the tokenizer's
+    special marks, such as the one that ends a text, go through it whole.
     """
 
     def __init__(self, path: str, cached_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [mark.content for mark in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.newline = self.whole("\n")
         self.space = " " if len(self.newline) else ""
@@ -167,6 +169,14 @@ class WordCachedTokenizer:
         ids, ends = _spread(pool, sizes, index)
         cuts = np.append(0, ends)[bounds]
         fallback = np.logical_or.reduceat(unusual, bounds[:-1])
+        for mark in self.marks:
+            fallback |= pc.match_substring(texts, mark, ignore_case=True).to_numpy(zero_copy_only=False)
         return [
             self.whole(texts[i].as_py()) if fallback[i] else ids[cuts[i] : cuts[i + 1]] for i in range(len(texts))
         ]
+
+
+@functools.lru_cache(maxsize=1)
+def cached_tokenizer(path: str) -> WordCachedTokenizer:
+    """The tokenizer of ``path``, kept with its words for the next task of the same Python worker."""
+    return WordCachedTokenizer(path)

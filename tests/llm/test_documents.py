@@ -3,7 +3,6 @@
 import os
 import random
 import zlib
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -105,21 +104,31 @@ def test_repeated_passages(docs, rows):
     assert {r.doc_id: (len(r.spans), bytes(r.kept)) for r in found} == {i: v[2:] for i, v in expected.items() if v[1]}
 
 
-def test_no_task_compares_all_places_of_a_frequent_anchor(docs, rows, monkeypatch):
-    find = repeats._find
+def test_text_around_a_frequent_anchor_is_hashed_once(spark, monkeypatch):
+    # A made-up passage that stands in all documents, mostly with the same text around it.
+    rng = random.Random(1)
+    passage = "".join(rng.choices("abcdefgh ", k=900))
+    texts = [(i, f"{'xyz'[i % 3] * 300}{passage}{'uv'[i % 2] * 300}") for i in range(300)]
+    hashed, window_hashes = [], repeats._window_hashes
 
-    def checked(length):
-        def run(batches):
-            batches = list(batches)
-            places = Counter(a for b in batches for a in b.column("anchor").to_pylist())
-            assert max(places.values(), default=0) <= 3
-            yield from find(length)(iter(batches))
+    def noted(length):
+        hashed.append(length)
+        return window_hashes(length)
 
-        return run
+    monkeypatch.setattr(repeats, "_window_hashes", noted)
+    plans, stored = [], repeats.stored
 
-    monkeypatch.setattr(repeats, "MANY", 3, raising=False)
-    monkeypatch.setattr(repeats, "_find", checked)
-    test_repeated_passages(docs, rows)
+    def counted(df, name, *rest):
+        out = stored(df, name, *rest)
+        plans.append((name, out.count()))
+        return out
+
+    monkeypatch.setattr(repeats, "stored", counted)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = repeats.repeated_passages(docs, 400).collect()
+    assert len(found) == 300 and all(not r.kept for r in found)
+    rows = dict(plans)
+    assert hashed == [400] and rows["contexts"] >= 300 * 3 and rows["windows"] <= 273 * 6 * 12
 
 
 def test_mixture_reaches_its_weights_and_repeats_itself(spark):
