@@ -70,7 +70,7 @@ class WordCachedTokenizer:
     special marks, such as the one that ends a text, go through it whole.
     """
 
-    def __init__(self, path: str, cached_words: int = 200_000):
+    def __init__(self, path: str, cached_words: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.marks = [mark.content for mark in self.tokenizer.get_added_tokens_decoder().values()]
@@ -170,7 +170,7 @@ class WordCachedTokenizer:
         cuts = np.append(0, ends)[bounds]
         fallback = np.logical_or.reduceat(unusual, bounds[:-1])
         for mark in self.marks:
-            fallback |= pc.match_substring(texts, mark, ignore_case=True).to_numpy(zero_copy_only=False)
+            fallback |= pc.match_substring(texts, mark).to_numpy(zero_copy_only=False)
         return [
             self.whole(texts[i].as_py()) if fallback[i] else ids[cuts[i] : cuts[i + 1]] for i in range(len(texts))
         ]
