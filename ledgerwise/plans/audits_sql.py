@@ -119,3 +119,20 @@ FROM (SELECT * FROM bet_side UNION ALL SELECT * FROM entry_side)
 WHERE reason IS NOT NULL
 GROUP BY source, label, reason
 """
+
+CORRECTION_PROPOSALS_SQL = "WITH " + _BASE + "," + BOOTSTRAP + ", statement AS (" + WALLET_STATEMENT_SQL + """),
+balances AS (
+    SELECT s.member_id, s.product_id, s.opening AS balance, s.polled_at AS reached, 0 AS later, '' AS source, 0 AS id
+    FROM snapshot s JOIN clean c USING (member_id, product_id)
+    UNION ALL
+    SELECT member_id, product_id, s.opening + t.running_total, t.event_at, 1, t.source, t.source_id
+    FROM statement t JOIN snapshot s USING (member_id, product_id)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY member_id, product_id ORDER BY balance, later, reached, source, id) AS place
+    FROM balances
+    WHERE product_id IN (SELECT product_id FROM catalog WHERE product_id <> 12)
+)
+SELECT member_id, product_id, 'add' AS mode, CAST(-balance AS DECIMAL(18, 2)) AS amount, reached AS lowest_at
+FROM ranked WHERE place = 1 AND balance < 0
+"""

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import proofs as rules
-from ledgerwise.plans import proofs, proofs_sql
+from ledgerwise.plans import audits, audits_sql, proofs, proofs_sql
 from ledgerwise.plans.daily import DAY, PERIOD
 from ledgerwise.plans.jobs import WalletJobs, day_span
 from ledgerwise.schemas import LEDGER, SNAPSHOT
 from ledgerwise.sources.activity import ACTIVITY, ActivityStore, StoredTables
 from ledgerwise.sources.files import ledger_month_scan, write_ledger_months
+from ledgerwise.sources.tables import Tables
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -21,6 +22,7 @@ CASES = [
     (proofs.member_money_proof, proofs_sql.MEMBER_MONEY_PROOF_SQL),
     (proofs.negative_wallet_causes, proofs_sql.NEGATIVE_WALLET_CAUSES_SQL),
     (proofs.wallet_reanchor, proofs_sql.WALLET_REANCHOR_SQL),
+    (audits.correction_proposals, audits_sql.CORRECTION_PROPOSALS_SQL),
 ]
 
 
@@ -110,3 +112,13 @@ def test_reanchored_day_can_be_repeated_and_rolled_on(spark, data_dir):
     closing = {(r.member_id, r.product_id): r.closing for r in again.collect()}
     rolled = jobs.roll_forward(proofs.REANCHOR_DAY + dt.timedelta(days=1), store=jobs.reanchored_store).collect()
     assert all(r.opening == closing.get((r.member_id, r.product_id), 0) for r in rolled) and len(rolled) >= len(closing)
+
+
+def test_proposed_corrections_leave_nothing_more_to_propose(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    first = audits.correction_proposals(spark, folder)
+    old = WalletJobs(spark, folder).tables.corrections
+    added = first.select((F.lit(10**9) + F.monotonically_increasing_id()).alias("correction_id"), "member_id", "product_id", "mode", "amount")
+    corrected = old.unionByName(added).checkpoint(eager=True)
+    monkeypatch.setattr(Tables, "corrections", corrected, raising=False)
+    assert first.count() > 0 and audits.correction_proposals(spark, folder).isEmpty()
