@@ -16,10 +16,10 @@ class DataCheckError(ValueError):
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Reads no more than ``max_rows + 1`` rows, so it is cheap even on a
-    large table.
+    A plain count reads no columns and sends one number per task, where a
+    limit would send the rows themselves to one task.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 @dataclass(frozen=True)

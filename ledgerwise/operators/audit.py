@@ -30,7 +30,8 @@ def ledger_with_previous(ledger: DataFrame, rules: WalletRules = DEFAULT_RULES)
     Entries are ordered per member by posted_at, then entry_id.
     """
     raw = ledger.select("entry_id", "member_id", "posted_at", "amount", "balance_before", "balance_after")
-    rows, summary = _chunked([drop_copies(raw, "entry_id"), raw], ["member_id"], "posted_at", rules)
+    # Hot hours are counted on the raw rows, which need no copy removal.
+    summary, rows = _chunked([raw, drop_copies(raw, "entry_id")], ["member_id"], "posted_at", rules)
     return previous_values(
         rows, ["member_id"], LEDGER_ORDER, F.col(_CHUNK_COL), ["entry_id", "balance_after"],
         summary_rows=summary,
@@ -64,8 +65,8 @@ def ledger_gaps(ledger: DataFrame, rules: WalletRules = DEFAULT_RULES) -> DataFr
 
 def ledger_running_total(ledger: DataFrame, rules: WalletRules = DEFAULT_RULES) -> DataFrame:
     """Each entry (once) with the member's running sum of amount in time order."""
-    rows = drop_copies(ledger.select("entry_id", "member_id", "posted_at", "amount"), "entry_id")
-    (rows,) = _chunked([rows], ["member_id"], "posted_at", rules)
+    raw = ledger.select("entry_id", "member_id", "posted_at", "amount")
+    _, rows = _chunked([raw, drop_copies(raw, "entry_id")], ["member_id"], "posted_at", rules)
     return running_sums(
         rows, ["member_id"], LEDGER_ORDER, F.col(_CHUNK_COL), {"running_amount": "amount"}, cast_to=MONEY,
     ).drop(_CHUNK_COL)

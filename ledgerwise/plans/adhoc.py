@@ -290,7 +290,7 @@ def join_left_composite(spark: SparkSession, folder: str) -> DataFrame:
 def join_left_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each bet with its wallet key from the game map, null when the map lacks it."""
     jobs = WalletJobs(spark, folder)
-    games = F.broadcast(jobs.tables.game_map.select(F.col("game_type").alias("_g"), "wallet_key"))
+    games = jobs.tables.game_map.select(F.col("game_type").alias("_g"), "wallet_key")
     return (
         jobs.tables.bets.select("bet_id", "game_type")
         .join(games, F.col("game_type") == F.col("_g"), "left")
@@ -333,8 +333,8 @@ def set_except(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return (
         t.bets.select("game_type")
-        .subtract(F.broadcast(t.game_map.select("game_type")))
-        .subtract(F.broadcast(t.products.select(F.col("name").alias("game_type"))))
+        .subtract(t.game_map.select("game_type"))
+        .subtract(t.products.select(F.col("name").alias("game_type")))
     )
 
 
