@@ -36,7 +36,7 @@ class Tables:
 
     def between(self, name: str, since: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
         """Rows of an activity table that took effect in [since, until); either end may be open."""
-        return self.in_span(self.read(name), name, since, until)
+        return self.in_span(getattr(self, name), name, since, until)
 
     @staticmethod
     def in_span(rows: DataFrame, name: str, since: dt.datetime | None, until: dt.datetime | None) -> DataFrame:

@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 import random
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -17,6 +16,7 @@ from ledgerwise.plans.wallets import backfill_snapshots, bootstrap_snapshot, rol
 from ledgerwise.schemas import (
     BETS, CORRECTIONS, DAILY_SUMMARY, GAME_MAP, LEDGER, MEMBERS, PRODUCTS, PROVIDER_BETS, WALLET_POLLS,
 )
+from ledgerwise.sources.tables import Tables
 
 D = decimal.Decimal
 T = dt.datetime
@@ -32,7 +32,7 @@ def small(spark):
 
     All rows are made up for the test.
     """
-    t = SimpleNamespace()
+    t = Tables(spark, "")
     t.products = frame(spark, PRODUCTS, [(11, "JadeSport"), (12, "JadeESport"), (4, "DuneLotto")])
     t.game_map = frame(spark, GAME_MAP, [("jadesport", "JadeSport"), ("jadesport", "JadeESport")])
     t.members = frame(spark, MEMBERS, [(1, "ann", T(2025, 1, 1)), (2, "bob", None)])
