@@ -7,7 +7,7 @@ import pytest
 
 from ledgerwise.operators import central as rules
 from ledgerwise.operators.report import opening_central_balance
-from ledgerwise.plans import central, central_sql
+from ledgerwise.plans import central, central_sql, proofs, proofs_sql
 from ledgerwise.schemas import LEDGER
 from ledgerwise.sources.tables import load_tables
 from tests.compare import assert_same, duck
@@ -38,3 +38,9 @@ def test_balances_from_day_ends_equal_the_search_of_all_entries(spark, data_dir)
         for day in (days[0] + dt.timedelta(days=i) for i in range(6)):
             expected |= {(day, r.member_id, r.central_opening) for r in opening_central_balance(ledger, day).collect()}
         assert found == expected
+
+
+@pytest.mark.parametrize("job,sql", [CASES[0], (proofs.activity_store_load, proofs_sql.ACTIVITY_STORE_LOAD_SQL)], ids=["central", "store"])
+def test_odd_rows(spark, data_dir, job, sql):
+    folder = f"{data_dir}/odd"
+    assert_same(job(spark, folder), duck(folder), sql)
