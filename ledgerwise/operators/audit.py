@@ -99,22 +99,15 @@ def negative_active_wallets(
     )
 
 
-def wallet_statement(
-    wallets: DataFrame,
-    wallet_bets: DataFrame,
-    transfers: DataFrame,
-    until: dt.datetime,
-    sizes: SideSizes = NO_HINTS,
-    rules: WalletRules = DEFAULT_RULES,
+def wallet_events(
+    wallets: DataFrame, wallet_bets: DataFrame, transfers: DataFrame, until: dt.datetime, sizes: SideSizes = NO_HINTS
 ) -> DataFrame:
-    """A time-ordered statement per wallet from its poll up to ``until``.
+    """Payouts and transfers that change each wallet from its poll up to ``until``.
 
-    ``wallets`` carry member_id, product_id, polled_at and balance;
-    ``wallet_bets`` are copy-free bets joined to their wallet (they carry
-    polled_at); ``transfers`` are resolved, remapped transfers.  A bet
-    counts at payout with ``net``, plus its ``stake`` if it was placed by the
-    poll; a transfer counts ``-amount``.  Events are ordered by time, then
-    source ('bet' before 'transfer'), then id.
+    ``wallets`` carry member_id, product_id and polled_at; ``wallet_bets`` are
+    copy-free bets joined to their wallet (they carry polled_at); ``transfers``
+    are resolved, remapped transfers.  A bet counts at payout with ``net``,
+    plus its ``stake`` if it was placed by the poll; a transfer counts ``-amount``.
     """
     end = ntz(until)
     bets = wallet_bets.filter(
@@ -141,8 +134,26 @@ def wallet_statement(
             money(-F.col("amount")).alias("change"),
         )
     )
+    return bets.unionByName(moves)
+
+
+def wallet_statement(
+    wallets: DataFrame,
+    wallet_bets: DataFrame,
+    transfers: DataFrame,
+    until: dt.datetime,
+    sizes: SideSizes = NO_HINTS,
+    rules: WalletRules = DEFAULT_RULES,
+) -> DataFrame:
+    """A time-ordered statement per wallet from its poll up to ``until``.
+
+    ``wallets`` carry member_id, product_id, polled_at and balance; the events
+    are those of :func:`wallet_events`, ordered by time, then source ('bet'
+    before 'transfer'), then id.
+    """
     order = ["event_at", "source", "source_id"]
-    (events,) = _chunked([bets.unionByName(moves)], WALLET_KEYS, "event_at", rules)
+    events = wallet_events(wallets, wallet_bets, transfers, until, sizes)
+    (events,) = _chunked([events], WALLET_KEYS, "event_at", rules)
     chunk = F.col(_CHUNK_COL)
     is_bet = F.col("source") == "bet"
     events = running_sums(

@@ -190,6 +190,22 @@ def range_deltas(
     return daily_deltas(game, transfer_sums(moves, [*WALLET_KEYS, "business_date"]))
 
 
+def wallets_through(
+    start_snapshot: DataFrame, members: DataFrame, catalog: Catalog, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
+    """Wallets carried over from ``start_snapshot`` and those of members who register in the days after it.
+
+    ``opening`` is the balance at the start of the wallet's ``first_day``.
+    """
+    carried = carry_forward(start_snapshot).withColumn("first_day", F.lit(first_day))
+    seeds = seeded_on_registration(
+        members, carried, catalog.owning_products(), first_day, last_day,
+        catalog.rules.max_broadcast_rows,
+    )
+    seeds = catalog.with_wallet_key(seeds)
+    return carried.unionByName(seeds.select(*carried.columns))
+
+
 def backfill_snapshots(
     start_snapshot: DataFrame,
     tables: Tables,
@@ -205,13 +221,7 @@ def backfill_snapshots(
     registering on a day with no wallet are seeded that day, and each day's
     delta is applied.  ``deltas`` may supply precomputed per-day deltas.
     """
-    carried = carry_forward(start_snapshot).withColumn("first_day", F.lit(first_day))
-    seeds = seeded_on_registration(
-        tables.members, carried, catalog.owning_products(), first_day, last_day,
-        catalog.rules.max_broadcast_rows,
-    )
-    seeds = catalog.with_wallet_key(seeds)
-    wallets = carried.unionByName(seeds.select(*carried.columns))
+    wallets = wallets_through(start_snapshot, tables.members, catalog, first_day, last_day)
     if deltas is None:
         deltas = range_deltas(tables, catalog, first_day, last_day)
     return roll_days(wallets, deltas, last_day)
