@@ -106,6 +106,24 @@ def test_ranking_learns_and_holds_out(spark, data_dir):
     assert {r.doc_id: r.score for r in ranking.rank_quality(docs, turned).collect()} == {i: r.score for i, r in found.items()}
 
 
+def test_ranking_learns_from_every_labelled_row(spark):
+    rng = np.random.default_rng(8)
+    good = np.arange(300) % 3 > 0
+    rows = np.zeros((300, ranking.FEATURES))
+    rows[:, :3] = rng.standard_normal((300, 3)) + good[:, None] * [1.0, 0.5, 0.0]
+    rows = rows.astype(np.float32).astype(float)
+    table = spark.createDataFrame([(int(g), r.tolist()) for g, r in zip(good, rows, strict=True)], "quality int, features array<float>")
+    model = ranking.fit_ranking(table.repartition(5), threshold=0.3)
+
+    # The loss over every single pair of a good and a bad row is flat at the model's weights.
+    scale = rows[:, :3].std(axis=0)
+    gaps = ((rows[good][:, None, :3] - rows[~good][None, :, :3]) / scale).reshape(-1, 3)
+    weights = model.weights[:3] * scale
+    slope = 1e-3 * weights - (gaps / (1 + np.exp(gaps @ weights))[:, None]).mean(axis=0)
+    assert np.abs(slope).max() < 1e-3 and not model.weights[3:].any()
+    assert abs((model.score(rows) >= 0.3).sum() - good.sum()) <= 1
+
+
 def test_ranking_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 0), (None, "a b", 1), (3, "x " * 500_000, 1), (3, "x", 1)], "doc_id long, text string, quality int")
     labels = spark.createDataFrame([(1, 1), (1, None), (3, 0), (None, 1)], "doc_id long, quality int")
