@@ -6,8 +6,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import activity, audit
-from ledgerwise.plans.daily import DAY, PERIOD
+from ledgerwise.plans.daily import DAY, LAST_DAY, PERIOD
 from ledgerwise.plans.jobs import WalletJobs
+from ledgerwise.sources import stores
 from ledgerwise.sources.stores import read_history, read_snapshots
 
 
@@ -66,3 +67,13 @@ def test_statement_ends_on_the_bootstrap_closing(spark, data_dir):
     )
     assert checked.count() > 100
     assert checked.filter(F.col("balance") != F.col("want")).count() == 0
+
+
+def test_backfill_shuffles_wallets_and_not_their_days(spark, data_dir, tmp_path, monkeypatch):
+    jobs = WalletJobs(spark, f"{data_dir}/sf0.001", out_dir=str(tmp_path / "run"))
+    jobs.bootstrap(PERIOD)
+    plans = []
+    monkeypatch.setattr(stores, "overwrite_partitions", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    jobs.backfill(DAY, LAST_DAY)
+    above, below = plans[0].split("Generate explode(sequence", 1)
+    assert "Exchange" not in above and "Exchange" in below
