@@ -1,8 +1,8 @@
 """Daily balances and flows of the central wallet.
 
 A balance at midnight is known from the entry nearest to it.  Instead of searching all
-entries for every midnight, each member's days are first reduced to their two ends; a day's
-ends then serve the midnights up to the member's neighbouring days.
+entries for every midnight, each member's days are first reduced to their two ends; the ends
+of neighbouring days then settle the midnights between them.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.config import DEFAULT_RULES, WalletRules
-from ledgerwise.functions.exprs import day_start, money, money_sum, transfer_into_key, transfer_out_key
-from ledgerwise.functions.frames import drop_copies
+from ledgerwise.functions.exprs import day_start, micros_between, money, money_sum, transfer_into_key, transfer_out_key
+from ledgerwise.functions.frames import dealt_by, drop_copies
 from ledgerwise.operators.balances import zero
-from ledgerwise.operators.report import PARTS, distance_us, flow_kinds, line_up
+from ledgerwise.operators.report import PARTS, flow_kinds, line_up
 
 KEYS = ["business_date", "member_id"]
 
@@ -40,22 +40,27 @@ def midnight_balances(ends: DataFrame, first_day: dt.date, last_day: dt.date) ->
     """Each member's balance at the midnight that opens every day from ``first_day`` through ``last_day``.
 
     The nearest entry on either side gives it, the lowest balance at a tie, also for members
-    whose entries all lie outside these days.  No day's ends meet midnights beyond the
-    member's neighbouring days, so the work is in proportion to the result.
+    whose entries all lie outside these days.  Between two neighbouring days of a member only
+    the end of the first and the start of the second count, so every midnight is settled in
+    the row that it comes from.
     """
     days = Window.partitionBy("member_id").orderBy("day")
-    around = ends.select("*", F.lag("day").over(days).alias("_before"), F.lead("day").over(days).alias("_after"))
+    members = ends.agg(F.approx_count_distinct("member_id")).first()[0]
+    around = dealt_by(ends, ["member_id"], members * ((last_day - first_day).days + 1)).select(
+        "member_id", "day", "opened", "closed", F.lag("day").over(days).isNull().alias("_first"),
+        F.lead("day").over(days).alias("_after"), F.lead("opened").over(days).alias("_next"))
     low, high = F.lit(first_day), F.lit(last_day)
+    since = F.greatest(F.when(~F.col("_first"), F.date_add("day", 1)), low)
+    until = F.least("_after", high)
+    midnights = F.when(since <= until, F.sequence(since, until))
 
-    def served(end: str, since: Column, until: Column) -> DataFrame:
-        since, until = F.greatest(since, low), F.least(until, high)
-        midnights = F.when(since <= until, F.sequence(since, until))
-        return around.select("member_id", f"{end}.posted_at", f"{end}.value", F.explode(midnights).alias("business_date"))
+    def near(end: str) -> Column:
+        distance = F.abs(micros_between(f"{end}.posted_at", day_start("business_date")))
+        return F.when(F.col(end).isNotNull(), F.struct(distance.alias("distance"), F.col(f"{end}.value").alias("value")))
 
-    near = served("closed", F.date_add("day", 1), F.coalesce("_after", high)).unionByName(
-        served("opened", F.coalesce(F.date_add("_before", 1), low), F.col("day")))
-    best = F.min(F.struct(distance_us(day_start("business_date")).alias("distance"), "value"))
-    return near.groupBy(*KEYS).agg(best["value"].alias("central_opening"))
+    # Midnights up to a member's first day have entries after them only.
+    best = F.when(F.col("business_date") <= F.col("day"), near("opened")).otherwise(F.least(near("closed"), near("_next")))
+    return around.select("*", F.explode(midnights).alias("business_date")).select(*KEYS, best["value"].alias("central_opening"))
 
 
 def daily_flows(ledger: DataFrame, rules: WalletRules = DEFAULT_RULES) -> DataFrame:

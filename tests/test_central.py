@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerwise.functions import frames
 from ledgerwise.operators import central as rules
 from ledgerwise.operators.report import opening_central_balance
 from ledgerwise.plans import central, central_sql, proofs, proofs_sql
@@ -44,3 +46,14 @@ def test_balances_from_day_ends_equal_the_search_of_all_entries(spark, data_dir)
 def test_odd_rows(spark, data_dir, job, sql):
     folder = f"{data_dir}/odd"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_midnights_need_no_grouping_and_small_tasks(spark, monkeypatch):
+    at = dt.datetime(2026, 3, 2, 12)
+    rows = [(i, i % 40, at, "x", Decimal(0), Decimal(1), Decimal(2), None) for i in range(200)]
+    ends = rules.day_ends(spark.createDataFrame(rows, LEDGER)).checkpoint(eager=True)
+    monkeypatch.setattr(frames, "TASK_ROWS", 50)
+    found = rules.midnight_balances(ends, dt.date(2026, 3, 1), dt.date(2026, 3, 10))
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and len(sizes) > 4
