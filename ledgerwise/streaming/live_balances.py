@@ -52,9 +52,10 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def _within_days(events: DataFrame, catalog: Catalog) -> DataFrame:
     """Landed events, each once, with the running total of their wallet's day."""
     rules, chunk = catalog.rules, "_event_chunk"
-    once = events.select(*EVENTS.fieldNames()).distinct()
-    (chunked,) = adaptive_chunk_frames(
-        [once], DAY_KEYS, "event_at", chunk, rules.scan_chunk, rules.scan_fine_chunk,
+    landed = events.select(*EVENTS.fieldNames())
+    # Hot hours are counted on the landed rows, which need no copy removal.
+    _, chunked = adaptive_chunk_frames(
+        [landed, landed.distinct()], DAY_KEYS, "event_at", chunk, rules.scan_chunk, rules.scan_fine_chunk,
         rules.max_chunk_rows, rules.max_broadcast_rows,
     )
     order = ["event_at", "source", "source_id"]

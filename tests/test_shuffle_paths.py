@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.config import WalletRules
 from ledgerwise.functions.frames import SideSizes
+from ledgerwise.functions.windows import adaptive_chunk_frames
 from ledgerwise.operators.activity import transfer_deltas
 from ledgerwise.plans import daily, daily_sql
 from ledgerwise.plans.jobs import WalletJobs
@@ -63,3 +64,10 @@ def test_transfers_of_a_dominant_wallet_are_summed_before_they_are_joined(spark)
     assert sorted(map(str, summed.collect())) == sorted(map(str, joined.collect()))
     plan = summed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 2 and "_hour" in plan
+
+
+def test_costly_rows_are_computed_once_for_chunks(spark):
+    rows = spark.range(20).select((F.col("id") % 3).alias("k"), F.lit("2026-03-10 10:00:00").cast("timestamp_ntz").alias("at")).distinct()
+    (chunked,) = adaptive_chunk_frames([rows], ["k"], "at", "chunk")
+    assert "Aggregate" not in chunked._jdf.queryExecution().executedPlan().toString()
+    assert chunked.count() == 3
