@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.config import WalletRules
+from ledgerwise.functions import frames
 from ledgerwise.functions.frames import SideSizes
 from ledgerwise.functions.windows import adaptive_chunk_frames
 from ledgerwise.operators.activity import transfer_deltas
+from ledgerwise.operators.balances import roll_days
 from ledgerwise.plans import daily, daily_sql
 from ledgerwise.plans.jobs import WalletJobs
 from tests.compare import assert_same, duck
@@ -66,6 +68,20 @@ def test_transfers_of_a_dominant_wallet_are_summed_before_they_are_joined(spark)
     assert plan.count("Join") == 2 and "_hour" in plan
 
 
+def test_wallets_and_their_deltas_are_dealt_to_the_tasks_that_all_days_need(spark, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 20)
+    first, last = dt.date(2026, 3, 10), dt.date(2026, 3, 14)
+    keys = [F.col("id").alias("member_id"), (F.col("id") % 3).cast("int").alias("product_id")]
+    opened = [F.lit("keno").alias("wallet_key"), F.lit(str(first)).cast("timestamp_ntz").alias("polled_at")]
+    start = [F.lit(first).alias("first_day"), F.lit(5).cast("decimal(18,2)").alias("opening")]
+    deltas = spark.range(20).select(*keys, F.lit(last).alias("business_date"), F.lit(2).cast("decimal(18,2)").alias("total"))
+    rolled = roll_days(spark.range(40).select(*keys, *opened, *start), deltas, last)
+    plan = rolled._jdf.queryExecution().executedPlan().toString()
+    # 40 wallets over 5 days need 10 tasks of 20 rows, and nothing else is shuffled.
+    assert plan.count("Exchange hashpartitioning") == plan.count(", 10), REPARTITION_BY_NUM") == 2
+    assert rolled.count() == 200 and rolled.agg(F.sum("closing")).first()[0] == 1040
+
+
 def test_costly_rows_are_computed_once_for_chunks(spark):
     rows = spark.range(20).select((F.col("id") % 3).alias("k"), F.lit("2026-03-10 10:00:00").cast("timestamp_ntz").alias("at")).distinct()
     (chunked,) = adaptive_chunk_frames([rows], ["k"], "at", "chunk")
