@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwise.config import DEFAULT_RULES, WalletRules
 from ledgerwise.functions.exprs import money, ntz, shift_hours
 from ledgerwise.functions.frames import drop_copies
-from ledgerwise.functions.windows import adaptive_chunk_frames, previous_values, running_sums
+from ledgerwise.functions.windows import previous_values, running_sums, scan_frame
 from ledgerwise.operators.activity import WALLET_KEYS, members_by_name, wallet_transfers
 from ledgerwise.operators.catalog import Catalog
 from ledgerwise.operators.polls import dedup_by_key
@@ -41,17 +41,16 @@ def sums_between_marks(
     ``prev_``; they are null at the first mark, whose sums start with the
     key's first row.  Missing amounts count as 0.
     """
-    chunk = "_interval_chunk"
-    (chunked,) = adaptive_chunk_frames(
-        [rows], keys, order[0], chunk, rules.scan_chunk, rules.scan_fine_chunk,
-        rules.max_chunk_rows, rules.max_broadcast_rows,
-    )
+    name = "_interval_chunk"
+    rows, chunk = scan_frame(rows, keys, order[0], name, rules)
     upto = {"upto_" + name: F.coalesce(name, F.lit(0)) for name in sums}
-    # Marks are few next to the money between them, and the next step reads them twice.
-    marks = running_sums(chunked, keys, order, F.col(chunk), upto).filter("is_mark").checkpoint(eager=True)
-    marks = previous_values(marks, keys, order, F.col(chunk), [*carried, *upto])
+    marks = running_sums(rows, keys, order, chunk, upto).filter("is_mark")
+    if chunk is not None:
+        # Marks are few next to the money between them, and a scan in chunks reads them twice.
+        marks = marks.checkpoint(eager=True)
+    marks = previous_values(marks, keys, order, chunk, [*carried, *upto])
     since = {name: money(F.col("upto_" + name) - F.coalesce("prev_upto_" + name, F.lit(0))) for name in sums}
-    return marks.withColumns(since).drop(chunk, *upto, *["prev_" + name for name in upto])
+    return marks.withColumns(since).drop(name, *upto, *["prev_" + name for name in upto])
 
 
 def withdrawal_review(
