@@ -48,7 +48,7 @@ def negative_wallet_causes(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = jobs.catalog.owned(read_snapshots(spark, jobs.snapshot_store))
     negative = proofs.negative_runs(snapshots, LAST_DAY).checkpoint(eager=True)
     t, sizes = jobs.tables, jobs.sizes(negative)
-    bets = activity.settled_bets(t.between("bets", *day_span(DAY, LAST_DAY)), None, None)
+    bets = t.between("bets", *day_span(DAY, LAST_DAY))
     return proofs.negative_wallet_causes(
         negative,
         activity.bets_on_wallets(bets, t.members, jobs.catalog, negative, sizes),

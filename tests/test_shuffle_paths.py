@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerwise.config import WalletRules
 from ledgerwise.functions import frames
 from ledgerwise.functions.frames import SideSizes
-from ledgerwise.functions.windows import adaptive_chunk_frames
-from ledgerwise.operators.activity import transfer_deltas
+from ledgerwise.functions.windows import adaptive_chunk_frames, running_sums, scan_frame
+from ledgerwise.operators.activity import bets_on_wallets, transfer_deltas
 from ledgerwise.operators.balances import roll_days
 from ledgerwise.plans import daily, daily_sql
 from ledgerwise.plans.jobs import WalletJobs
@@ -82,6 +82,28 @@ def test_wallets_and_their_deltas_are_dealt_to_the_tasks_that_all_days_need(spar
     assert rolled.count() == 200 and rolled.agg(F.sum("closing")).first()[0] == 1040
 
 
+def test_bets_meet_their_wallets_once_each_after_a_single_shuffle(spark, data_dir, no_broadcast):
+    jobs = WalletJobs(spark, f"{data_dir}/sf0.001", rules=no_broadcast)
+    clean = jobs.poll_extract(daily.PERIOD.poll_first, daily.PERIOD.poll_last)
+    bets = jobs.tables.bets
+    joined = bets_on_wallets(bets.unionByName(bets), jobs.tables.members, jobs.catalog, clean)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(player_name" in plan and "Exchange hashpartitioning(bet_id" not in plan
+    assert joined.count() == joined.select("bet_id").distinct().count() > 0
+
+
+def test_keys_are_scanned_as_a_whole_unless_one_is_crowded(spark):
+    at = F.timestamp_add("MINUTE", (F.col("id") * 7).cast("int"), F.lit("2026-03-10").cast("timestamp_ntz"))
+    rows = spark.range(90).select((F.col("id") % 3).alias("k"), at.alias("at"), "id")
+    found = []
+    for bound in (1000, 5):
+        scanned, chunk = scan_frame(rows.distinct(), ["k"], "at", "chunk", WalletRules(max_chunk_rows=bound), raw=rows.unionByName(rows))
+        assert (chunk is None) == (bound == 1000)
+        sums = running_sums(scanned, ["k"], ["at"], chunk, {"total": "id"})
+        found.append(sorted(tuple(r) for r in sums.select("k", "id", "total").collect()))
+    assert found[0] == found[1] and len(found[0]) == 90
+
+
 def test_costly_rows_are_computed_once_for_chunks(spark):
     rows = spark.range(20).select((F.col("id") % 3).alias("k"), F.lit("2026-03-10 10:00:00").cast("timestamp_ntz").alias("at")).distinct()
     (chunked,) = adaptive_chunk_frames([rows], ["k"], "at", "chunk")
