@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwise.functions.exprs import money
 from ledgerwise.functions.frames import SideSizes
-from ledgerwise.functions.windows import adaptive_chunk_frames, running_sums
-from ledgerwise.operators.activity import WALLET_KEYS, bets_on_wallets, settled_bets, wallet_transfers
+from ledgerwise.functions.windows import running_sums, scan_frame
+from ledgerwise.operators.activity import WALLET_KEYS, bets_on_wallets, paid_in, wallet_transfers
 from ledgerwise.operators.audit import wallet_events
 from ledgerwise.operators.catalog import Catalog
 from ledgerwise.schemas import BETS, LEDGER, MONEY, TS
@@ -51,15 +51,10 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def _within_days(events: DataFrame, catalog: Catalog) -> DataFrame:
     """Landed events, each once, with the running total of their wallet's day."""
-    rules, chunk = catalog.rules, "_event_chunk"
-    landed = events.select(*EVENTS.fieldNames())
-    # Hot hours are counted on the landed rows, which need no copy removal.
-    _, chunked = adaptive_chunk_frames(
-        [landed, landed.distinct()], DAY_KEYS, "event_at", chunk, rules.scan_chunk, rules.scan_fine_chunk,
-        rules.max_chunk_rows, rules.max_broadcast_rows,
-    )
+    landed, name = events.select(*EVENTS.fieldNames()), "_event_chunk"
+    once, chunk = scan_frame(landed.distinct(), DAY_KEYS, "event_at", name, catalog.rules, raw=landed)
     order = ["event_at", "source", "source_id"]
-    return running_sums(chunked, DAY_KEYS, order, F.col(chunk), {"so_far": "change"}, cast_to=MONEY).drop(chunk)
+    return running_sums(once, DAY_KEYS, order, chunk, {"so_far": "change"}, cast_to=MONEY).drop(name)
 
 
 def process_batch(
@@ -77,7 +72,7 @@ def process_batch(
     spark = batch.sparkSession
     bets = batch.filter("bet_id IS NOT NULL").select(*BETS.fieldNames())
     ledger = batch.filter("entry_id IS NOT NULL").select(*LEDGER.fieldNames())
-    paid = bets_on_wallets(settled_bets(bets, since, until), members, catalog, wallets, sizes)
+    paid = bets_on_wallets(paid_in(bets, since, until), members, catalog, wallets, sizes)
     changes = wallet_events(wallets, paid, wallet_transfers(ledger, catalog, since, until), until, sizes)
     landing = f"{work}/events"
     (
