@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerwise.schemas import BETS, CORRECTIONS
@@ -118,6 +119,14 @@ def _report(spark, day, rows):
     )
 
 
+def test_stored_days_are_compressed_well(spark, tmp_path):
+    store = str(tmp_path / "snapshots")
+    write_snapshot(_snapshot(spark, dt.date(2026, 3, 9), [(1, 1, "5")]), store)
+    files = list((tmp_path / "snapshots").rglob("*.parquet"))
+    assert files
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_history_append_is_idempotent_and_can_replace_a_day(spark, tmp_path):
     hist = str(tmp_path / "h")
     d10, d11 = dt.date(2026, 3, 10), dt.date(2026, 3, 11)
