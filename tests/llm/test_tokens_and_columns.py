@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.llm import line_dedup, mixing, near_dup, packing, quality, ranking, repeats
+from ledgerwise.llm.common import freeing_memory
 from ledgerwise.llm.tokens import WordCachedTokenizer
 from tests.llm import brute
 
@@ -51,3 +52,22 @@ def test_columns_named_like_inner_ones(spark):
     assert repeats.repeated_passages(docs).count() == 0
     assert packing.pack(packing.tokenized_pieces(docs, path)).count() == 30
     assert ranking.rank_quality(docs, labels).count() == 30
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/statm"), reason="memory is read from /proc")
+def test_idle_workers_hold_no_freed_memory():
+    def resident():
+        with open("/proc/self/statm") as found:
+            return int(found.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    held = []
+
+    def run(batches):
+        blocks = [bytes(2000) for _ in range(100_000)]
+        # One block in use behind the freed ones keeps the C library from handing them back.
+        held.append(blocks.pop())
+        yield from batches
+
+    before = resident()
+    assert list(freeing_memory(run)([1, 2])) == [1, 2]
+    assert resident() - before < 50_000_000
