@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,21 @@ def test_frequent_phrases(spark, most_words, field_bits):
     assert found == {k: v for k, v in expected.items() if v >= 10 or k[1] == ""}
 
 
+def test_each_word_of_a_batch_is_hashed_once():
+    asked = []
+
+    class Asked(collocations._Hashes):
+        def of(self, words):
+            asked.extend(words)
+            return super().of(words)
+
+    chunks = [b"of the of the \xff \xff", b"the end of the \xff \xff"]
+    batch = pa.RecordBatch.from_arrays([pa.array(chunks, pa.binary()), pa.array([1, 2])], names=["chunk", "times"])
+    places = collocations._Places.of(batch, 2, Asked())
+    assert sorted(asked) == [b"end", b"of", b"the", b"\xff"]
+    assert places.spelled(np.array([0, 2, 7]), 2).to_pylist() == ["of the", "of the", "end of"]
+
+
 def test_collocations(spark):
     rows = made_up_phrases()
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, phrase string").repartition(3)
