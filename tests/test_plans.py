@@ -79,3 +79,10 @@ def test_roll_forward_never_shuffles_the_previous_snapshot(jobs):
     # No exchange may sit between the snapshot scan and the output: the only
     # shuffles left are the small ones over newcomers and the day's activity.
     assert "SortMergeJoin" not in text
+
+
+def test_ledger_gaps_and_repeated_payouts_shuffle_their_rows_once(jobs):
+    t = jobs.tables
+    payouts = audit.duplicate_payouts(t.bets, t.members, PERIOD.start, PERIOD.cutoff)
+    for name, df in {"ledger_gaps": audit.ledger_gaps(t.ledger), "payouts": payouts}.items():
+        assert plan_text(df).count("Arguments: hashpartitioning(") == 1, name
